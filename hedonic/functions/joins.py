@@ -1,0 +1,28 @@
+"""Join helpers that broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows above which a dimension-like side is no longer broadcast.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Return ``broadcast(df)`` when it has at most ``max_rows`` rows.
+
+    The count is one cheap job over the (usually aggregated) side.  Beyond the
+    bound the plain DataFrame is returned, so the planner falls back to a
+    shuffle join, where AQE's skew handling splits hot keys.
+    """
+    n = df.count()
+    return F.broadcast(df) if n <= max_rows else df
+
+
+def bounded_collect(df: DataFrame, max_rows: int, what: str) -> list:
+    """Collect a model-sized result, refusing when it is not model-sized."""
+    rows = df.limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{what}: more than {max_rows} rows; not a model-sized result")
+    return rows

@@ -220,3 +220,138 @@ def table_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     return spark.createDataFrame([(a, bool(b), int(c)) for a, b, c in rows],
                                  "check_name string, passed boolean, failing_rows bigint")
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect, tables registered as views under their
+# names).  Each states the same result as the job above it, independently
+# of the Spark code, and the test suite compares the two.
+# ---------------------------------------------------------------------------
+
+TOWN_KEYS_SQL = """
+SELECT lower(regexp_replace(nfc_normalize(trim(spelling)), '\\s', '', 'g')) AS key,
+       min(town_id) AS town_id, arg_min(name, town_id) AS name
+FROM (SELECT town_id, name, unnest(list_prepend(name, aliases)) AS spelling FROM towns)
+GROUP BY 1
+"""
+
+CITY_MAPPING_SQL = f"""
+SELECT raw_city, k.town_id, k.name, coalesce(k.name, nullif(text, '')) AS city
+FROM (SELECT raw_city,
+             nfc_normalize(regexp_replace(raw_city, '^\\s+|\\s+$', '', 'g')) AS text
+      FROM (SELECT DISTINCT city AS raw_city FROM dwellings WHERE city IS NOT NULL)) r
+LEFT JOIN ({TOWN_KEYS_SQL}) k
+  ON k.key = lower(regexp_replace(r.text, '\\s', '', 'g'))
+"""
+
+LATEST_VERSIONS_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY dwelling_id
+      ORDER BY listed_at DESC, ingested_at DESC, price DESC NULLS LAST) AS rn
+  FROM dwellings) WHERE rn = 1
+"""
+
+CLEAN_DWELLINGS_SQL = f"""
+SELECT d.dwelling_id, d.listed_at,
+  CASE WHEN NOT isnan(d.surface) AND d.surface > 0 AND d.surface <= 2000 THEN d.surface END AS surface,
+  CASE WHEN d.bedrooms >= 0 THEN d.bedrooms END AS bedrooms,
+  CASE WHEN d.bathrooms >= 0 THEN d.bathrooms END AS bathrooms,
+  CASE WHEN d.year_built BETWEEN 1800 AND 2030 THEN d.year_built END AS year_built,
+  m.city,
+  nullif(lower(regexp_replace(d.kind, '^\\s+|\\s+$', '', 'g')), '') AS kind,
+  nullif(lower(regexp_replace(d.garage, '^\\s+|\\s+$', '', 'g')), '') AS garage,
+  nullif(lower(regexp_replace(d.garden, '^\\s+|\\s+$', '', 'g')), '') AS garden,
+  CASE WHEN NOT isnan(d.distance_km) AND d.distance_km >= 0 THEN d.distance_km END AS distance_km,
+  d.price
+FROM ({LATEST_VERSIONS_SQL}) d
+LEFT JOIN ({CITY_MAPPING_SQL}) m ON d.city = m.raw_city
+WHERE d.price IS NOT NULL AND d.price > 0
+"""
+
+HOLDOUT_SPLIT_SQL = f"""
+SELECT dwelling_id,
+       (('0x' || substr(md5(CAST(dwelling_id AS VARCHAR)), 1, 8))::UBIGINT % 5) = 0 AS is_test
+FROM ({CLEAN_DWELLINGS_SQL})
+"""
+
+DEDUPE_DWELLINGS_SQL = LATEST_VERSIONS_SQL
+
+DROP_UNLABELLED_SQL = "SELECT * FROM dwellings WHERE price IS NOT NULL"
+
+RESOLVE_TOWNS_SQL = f"""
+SELECT c.raw_city, c.n_rows, m.town_id, m.name
+FROM (SELECT city AS raw_city, count(*) AS n_rows FROM dwellings WHERE city IS NOT NULL GROUP BY 1) c
+JOIN ({CITY_MAPPING_SQL}) m USING (raw_city)
+"""
+
+KFOLD_ASSIGN_SQL = f"""
+WITH t AS (
+  SELECT c.dwelling_id FROM ({CLEAN_DWELLINGS_SQL}) c JOIN ({HOLDOUT_SPLIT_SQL}) s USING (dwelling_id)
+  WHERE NOT s.is_test),
+r AS (SELECT dwelling_id, row_number() OVER (ORDER BY dwelling_id) - 1 AS r0, count(*) OVER () AS n FROM t)
+SELECT dwelling_id,
+  CAST(CASE WHEN r0 < (n % 5) * (n // 5 + 1) THEN r0 // (n // 5 + 1)
+            ELSE (n % 5) + (r0 - (n % 5) * (n // 5 + 1)) // (n // 5) END AS INTEGER) AS fold
+FROM r
+"""
+
+CITY_PRICE_SUMMARY_SQL = f"""
+SELECT city, count(*) AS n, avg(price) AS mean_price, median(price::DOUBLE) AS median_price,
+       min(price) AS min_price, max(price) AS max_price,
+       median(CASE WHEN surface IS NOT NULL THEN price / surface END) AS median_price_per_m2
+FROM ({CLEAN_DWELLINGS_SQL}) GROUP BY city
+"""
+
+MONTHLY_PRICE_INDEX_SQL = f"""
+SELECT city, CAST(date_trunc('month', timezone('UTC', listed_at)) AS DATE) AS month, count(*) AS n,
+       median(price / surface) AS median_price_per_m2
+FROM ({CLEAN_DWELLINGS_SQL}) WHERE surface IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+SELECT m.name AS town, CAST(date_trunc('month', timezone('UTC', d.listed_at)) AS DATE) AS month,
+       count(*) AS n_rows,
+       count(*) FILTER (WHERE epoch_us(d.ingested_at) - epoch_us(d.listed_at) > 7 * 24 * 3600 * 1000000::BIGINT) AS n_late,
+       max((epoch_us(d.ingested_at) - epoch_us(d.listed_at)) / 3600000000.0) AS max_delay_hours
+FROM dwellings d LEFT JOIN ({CITY_MAPPING_SQL}) m ON d.city = m.raw_city
+GROUP BY 1, 2
+"""
+
+NULL_PROFILE_SQL = """
+WITH n AS (SELECT count(*) AS n_rows FROM dwellings)
+SELECT * FROM (
+  SELECT 0 AS position, 'dwelling_id' AS column_name, count(*) FILTER (WHERE dwelling_id IS NULL) AS n_missing FROM dwellings
+  UNION ALL SELECT 1, 'listed_at', count(*) FILTER (WHERE listed_at IS NULL) FROM dwellings
+  UNION ALL SELECT 2, 'ingested_at', count(*) FILTER (WHERE ingested_at IS NULL) FROM dwellings
+  UNION ALL SELECT 3, 'surface', count(*) FILTER (WHERE surface IS NULL OR isnan(surface)) FROM dwellings
+  UNION ALL SELECT 4, 'bedrooms', count(*) FILTER (WHERE bedrooms IS NULL) FROM dwellings
+  UNION ALL SELECT 5, 'bathrooms', count(*) FILTER (WHERE bathrooms IS NULL) FROM dwellings
+  UNION ALL SELECT 6, 'year_built', count(*) FILTER (WHERE year_built IS NULL) FROM dwellings
+  UNION ALL SELECT 7, 'city', count(*) FILTER (WHERE city IS NULL) FROM dwellings
+  UNION ALL SELECT 8, 'kind', count(*) FILTER (WHERE kind IS NULL) FROM dwellings
+  UNION ALL SELECT 9, 'garage', count(*) FILTER (WHERE garage IS NULL) FROM dwellings
+  UNION ALL SELECT 10, 'garden', count(*) FILTER (WHERE garden IS NULL) FROM dwellings
+  UNION ALL SELECT 11, 'distance_km', count(*) FILTER (WHERE distance_km IS NULL OR isnan(distance_km)) FROM dwellings
+  UNION ALL SELECT 12, 'price', count(*) FILTER (WHERE price IS NULL) FROM dwellings
+  UNION ALL SELECT 13, 'description', count(*) FILTER (WHERE description IS NULL) FROM dwellings
+) CROSS JOIN n
+"""
+
+VALIDATION_REPORT_SQL = f"""
+WITH n AS (SELECT count(*) AS n FROM dwellings),
+d AS (SELECT count(*) AS n_distinct FROM (SELECT DISTINCT * FROM dwellings)),
+ids AS (SELECT count(DISTINCT dwelling_id) AS n_ids FROM dwellings),
+r AS (
+  SELECT 'price_missing' AS rule, count(*) FILTER (WHERE price IS NULL) AS violations FROM dwellings
+  UNION ALL SELECT 'price_nonpositive', count(*) FILTER (WHERE price <= 0) FROM dwellings
+  UNION ALL SELECT 'surface_missing', count(*) FILTER (WHERE surface IS NULL OR isnan(surface)) FROM dwellings
+  UNION ALL SELECT 'surface_out_of_range', count(*) FILTER (WHERE NOT isnan(surface) AND (surface <= 0 OR surface > 2000)) FROM dwellings
+  UNION ALL SELECT 'year_out_of_range', count(*) FILTER (WHERE year_built < 1800 OR year_built > 2030) FROM dwellings
+  UNION ALL SELECT 'city_unmatched', count(*) FROM dwellings x JOIN ({CITY_MAPPING_SQL}) m ON x.city = m.raw_city
+            WHERE m.town_id IS NULL AND m.city IS NOT NULL
+  UNION ALL SELECT 'exact_repeat', (SELECT n FROM n) - (SELECT n_distinct FROM d)
+  UNION ALL SELECT 'superseded', (SELECT n_distinct FROM d) - (SELECT n_ids FROM ids))
+SELECT rule, violations, violations / (SELECT n FROM n) AS share FROM r
+"""
+
+TAKE_ROWS_SQL = f"SELECT * FROM ({CLEAN_DWELLINGS_SQL}) ORDER BY dwelling_id LIMIT 5"

@@ -217,37 +217,89 @@ def alpha_path(a_max: float, n_alphas: int = 100, ratio: float = 1e-3) -> np.nda
     return np.logspace(np.log10(a_max), np.log10(a_max * ratio), n_alphas)
 
 
-def ridge_loo_mse(df: DataFrame, stats: GramStats, alphas: list[float],
+def ridge_loo_mse(df: DataFrame, stats_by_key: dict, alphas: list[float], group_cols: list[str] | None = None,
                   features_col: str = "features", label_col: str = "label") -> dict:
-    """Exact leave-one-out MSE of ridge for each alpha, in one pass.
+    """Exact leave-one-out MSE of ridge for each alpha (and group), in one pass.
 
-    With the centred design the intercept's leverage is 1/n; the LOO residual
-    is e_i / (1 - h_i) with h_i = 1/n + (x_i - mean)' (Sxx + alpha I)^-1 (x_i - mean).
+    With the intercept free, the hat matrix is 11'/n + Xc (Sxx + alpha I)^-1 Xc'
+    (Xc centred by the group's mean), so the LOO residual is e_i / (1 - h_i).
+    ``stats_by_key`` maps a group key tuple (``()`` without groups) to GramStats.
+    Returns {(key, alpha): mse}.
     """
-    mx, my, sxx, sxy, _ = stats.centered()
-    n = stats.n
-    p = len(sxy)
-    params = []
-    for a in alphas:
-        inv = np.linalg.inv(sxx + a * np.eye(p))
-        w = inv @ sxy
-        params.append((inv, w, my - mx @ w))
+    group_cols = list(group_cols or [])
+    params = {}
+    for key, st in stats_by_key.items():
+        mx, my, sxx, sxy, _ = st.centered()
+        p = len(sxy)
+        per = []
+        for a in alphas:
+            inv = np.linalg.inv(sxx + a * np.eye(p))
+            w = inv @ sxy
+            per.append((inv, w, my - mx @ w))
+        params[key] = (mx, st.n, per)
 
     def per_batch(batches):
+        acc: dict = {}
         for pdf in batches:
             if pdf.empty:
                 continue
-            X = np.stack(pdf[features_col].to_numpy()).astype(float)
-            y = pdf[label_col].to_numpy(dtype=float)
-            Xc = X - mx
-            out = {}
-            for i, (inv, w, b) in enumerate(params):
-                e = y - (X @ w + b)
-                h = 1.0 / n + np.einsum("ij,jk,ik->i", Xc, inv, Xc)
-                out[f"a{i}"] = [float(np.sum((e / (1.0 - h)) ** 2))]
-            yield pd.DataFrame(out)
-
-    schema = T.StructType([T.StructField(f"a{i}", T.DoubleType()) for i in range(len(alphas))])
-    data = df.select(features_col, F.col(label_col).cast("double").alias(label_col))
-    sums = data.mapInPandas(per_batch, schema).agg(*[F.sum(f"a{i}").alias(f"a{i}") for i in range(len(alphas))]).first()
-    return {a: float(sums[f"a{i}"]) / n for i, a in enumerate(alphas)}
+            keys = (list(pdf[group_cols].astype(object).itertuples(index=False, name=None))
+                    if group_cols else [()] * len(pdf))
+            X_all = np.stack(pdf[features_col].to_numpy()).astype(float)
+            y_all = pdf[label_col].to_numpy(dtype=float)
+            codes, uniq = pd.factorize(pd.Series(keys, dtype=object))
+            for gi, key in enumerate(uniq):
+                key = tuple(key) if isinstance(key, tuple) else (key,)
+                mx, n, per = params[key]
+                sel = codes == gi
+                X, y = X_all[sel], y_all[sel]
+                Xc = X - mx
+                for i, (inv, w, b) in enumerate(per):
+                    e = y - (X @ w + b)
+                    h = 1.0 / n + np.einsum("ij,jk,ik->i", Xc, inv, Xc)
+                    acc[(key, i)] = acc.get((key, i), 0.0) + float(np.sum((e / (1.0 - h)) ** 2))
+        rows = [dict(zip(group_cols, key), a=i, s=v) for (key, i), v in acc.items()]
+        if rows:
+            yield pd.DataFrame(rows)
+
+    data = df.select(*group_cols, features_col, F.col(label_col).cast("double").alias(label_col))
+    schema = T.StructType([data.schema[c] for c in group_cols] +
+                          [T.StructField("a", T.IntegerType()), T.StructField("s", T.DoubleType())])
+    sums = data.mapInPandas(per_batch, schema).groupBy(*group_cols, "a").agg(F.sum("s").alias("s")).collect()
+    out = {}
+    for r in sums:
+        key = tuple(r[c] for c in group_cols)
+        out[(key, alphas[r["a"]])] = r["s"] / params[key][1]
+    return out
+
+
+def choose_ridge_alpha(loo: dict, key: tuple, alphas: list[float]) -> float:
+    """Smallest LOO error; ties go to the smaller alpha."""
+    return min(sorted(alphas), key=lambda a: loo[(key, a)])
+
+
+def lasso_path_cv(fold_stats: dict, l1_ratio: float = 1.0, n_alphas: int = 100, ratio: float = 1e-3):
+    """Fit the penalty path on each 'all but one fold' set, score on that fold.
+
+    ``fold_stats`` maps fold -> GramStats of that fold's rows.  Returns
+    (alphas, mse[alpha_index, fold index], nonzero[alpha_index, fold index], folds).
+    """
+    folds = sorted(fold_stats)
+    total = sum((fold_stats[f] for f in folds[1:]), fold_stats[folds[0]])
+    alphas = alpha_path(alpha_max(total, l1_ratio), n_alphas, ratio)
+    mse = np.zeros((len(alphas), len(folds)))
+    nnz = np.zeros((len(alphas), len(folds)), dtype=int)
+    for k, f in enumerate(folds):
+        train = total - fold_stats[f]
+        w = None
+        for i, a in enumerate(alphas):
+            w, b = elastic_net(train, float(a), l1_ratio, w0=w)
+            mse[i, k] = fold_stats[f].sse(w, b) / fold_stats[f].n
+            nnz[i, k] = int(np.count_nonzero(w))
+    return alphas, mse, nnz, folds, total
+
+
+def choose_path_alpha(alphas: np.ndarray, mse: np.ndarray) -> int:
+    """Index of the smallest mean fold MSE; ties go to the larger alpha (earlier index)."""
+    means = mse.mean(axis=1)
+    return int(np.argmin(means))

@@ -36,22 +36,6 @@ def _clean_field(f: Column) -> Column:
     return F.when(body.isin(*NULL_TOKENS), F.lit(None).cast("string")).otherwise(body)
 
 
-def first_copies(lines: DataFrame) -> DataFrame:
-    """Keep, per file_name, only the lines of its earliest copy.
-
-    A copy starts at a line 1; the earliest is the one with the smallest
-    line_id, and it ends where the next copy of the same name starts.
-    """
-    heads = (lines.where(F.col("line_no") == 1)
-             .groupBy("file_name")
-             .agg(F.slice(F.sort_array(F.collect_list("line_id")), 1, 2).alias("h")))
-    bounds = heads.select("file_name", F.col("h")[0].alias("__h1"),
-                          F.when(F.size("h") > 1, F.col("h")[1]).alias("__h2"))
-    joined = lines.join(broadcast_if_small(bounds), "file_name")
-    keep = (F.col("line_id") >= F.col("__h1")) & (F.col("__h2").isNull() | (F.col("line_id") < F.col("__h2")))
-    return joined.where(keep).drop("__h1", "__h2")
-
-
 def header_positions(lines: DataFrame) -> DataFrame:
     """Per file: the 0-based field position of each of the ten columns (NULL if the header is bad)."""
     head = lines.where(F.col("line_no") == 1).select(
@@ -65,13 +49,22 @@ def header_positions(lines: DataFrame) -> DataFrame:
     return head.select("file_name", ok.alias("__header_ok"), *pos)
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """All data lines of first copies with typed columns and a rejection reason (NULL if accepted)."""
-    data = first_copies(lines)
-    headers = header_positions(data)
-    body = data.where(F.col("line_no") > 1).withColumn("__line", _strip_cr(F.col("line")))
+def copy_bounds(heads: DataFrame) -> DataFrame:
+    """Per file_name from its header lines: [__h1, __h2) line_id range of the first copy, and __head (line)."""
+    ranked = heads.groupBy("file_name").agg(
+        F.slice(F.sort_array(F.collect_list(F.struct("line_id", "line"))), 1, 2).alias("h"))
+    return ranked.select("file_name", F.col("h")[0]["line_id"].alias("__h1"), F.col("h")[0]["line"].alias("__head"),
+                         F.when(F.size("h") > 1, F.col("h")[1]["line_id"]).alias("__h2"))
+
+
+def parse_body(lines: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Typed data lines of first copies, given ``copy_bounds``; reason NULL when accepted."""
+    headers = header_positions(bounds.select("file_name", F.lit(1).alias("line_no"), F.col("__head").alias("line")))
+    meta = bounds.select("file_name", "__h1", "__h2").join(headers, "file_name")
+    body = lines.where(F.col("line_no") > 1).join(broadcast_if_small(meta), "file_name")
+    keep = (F.col("line_id") >= F.col("__h1")) & (F.col("__h2").isNull() | (F.col("line_id") < F.col("__h2")))
+    body = body.where(keep).withColumn("__line", _strip_cr(F.col("line")))
     body = body.where(F.trim(F.regexp_replace("__line", r"(?U)\s+", "")) != "")
-    body = body.join(broadcast_if_small(headers), "file_name", "left")
     fields = F.transform(F.split(F.col("__line"), _SPLIT, -1), _clean_field)
     body = body.withColumn("__fields", fields)
     raw = {c: F.try_element_at("__fields", F.col(f"__pos_{c}") + 1) for c in LISTING_CSV_COLUMNS}
@@ -95,6 +88,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
                        *[typed[c].alias(c) for c in LISTING_CSV_COLUMNS], reason.alias("reason"))
 
 
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """All data lines of first copies with typed columns and a rejection reason (NULL if accepted)."""
+    heads = lines.where(F.col("line_no") == 1).select("file_name", "line_id", "line")
+    return parse_body(lines, copy_bounds(heads))
+
+
 def accepted(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *LISTING_CSV_COLUMNS)
 

@@ -112,8 +112,10 @@ def ingest_listing_stream(source: DataFrame, out: str, checkpoint: str, availabl
 
 # ----- change feed -----
 
-SUMMARY_AGGS = [F.max(f"__{c}").alias(f"__{c}") for c in UPDATE_FIELDS] + [
-    F.max("__deleted").alias("__deleted"), F.max("last_changed_at").alias("last_changed_at")]
+def summary_aggs() -> list:
+    """Merging two change summaries: every part is a max."""
+    return [F.max(f"__{c}").alias(f"__{c}") for c in UPDATE_FIELDS] + [
+        F.max("__deleted").alias("__deleted"), F.max("last_changed_at").alias("last_changed_at")]
 
 
 def apply_updates_stream(source: DataFrame, base: DataFrame, towns: DataFrame, out: str, checkpoint: str,
@@ -130,7 +132,7 @@ def apply_updates_stream(source: DataFrame, base: DataFrame, towns: DataFrame, o
         epoch_output(unknown, f"{out}/unknown_updates", epoch)
         summary = change_summary(known, towns)
         prev = read_version(spark, f"{out}/state", epoch, None)
-        merged = summary if prev is None else prev.unionByName(summary).groupBy("dwelling_id").agg(*SUMMARY_AGGS)
+        merged = summary if prev is None else prev.unionByName(summary).groupBy("dwelling_id").agg(*summary_aggs())
         write_version(merged, f"{out}/state", epoch)
 
     return start(source, batch, checkpoint, available_now)

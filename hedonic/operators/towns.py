@@ -45,7 +45,7 @@ def city_mapping(raw: DataFrame, towns: DataFrame, column: str = "city") -> Data
     """
     distinct = raw.select(F.col(column).alias("raw_city")).where(F.col("raw_city").isNotNull()).distinct()
     normalised = _normalise(distinct, "raw_city")
-    keys = F.broadcast(town_keys(towns))  # the towns list is a fixed reference table
+    keys = broadcast_if_small(town_keys(towns))
     return (normalised.join(keys, "key", "left")
             .select("raw_city", "town_id", "name",
                     F.coalesce(F.col("name"), F.col("text")).alias("city")))

@@ -137,7 +137,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     prints = saved(docs.select(F.col(id_col).cast("long").alias("id"), hashed(F.col(text_col)).alias("fingerprint")), "simhash")
     nodes = prints.groupBy("fingerprint").agg(F.min("id").alias("node")).where("node is not null")
     reached = connected_components(link_fingerprints(nodes, max_bits))
-    component = nodes.join(reached, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component_id"))
+    component = saved(nodes.join(reached, "node", "left")
+                      .select("fingerprint", F.coalesce("component", "node").alias("component_id")), "components")
     return prints.join(component, "fingerprint", "left").select(F.col("id").alias(id_col), "fingerprint", "component_id")
 
 

@@ -17,6 +17,8 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import shuffle_partitions
+
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -133,7 +135,8 @@ def read_archives(files: DataFrame, range_bytes: int = 1 << 26) -> DataFrame:
     Returns record_id, record_type, uri, refers_to, payload_digest (as in the header, without the algorithm) and payload.
     Records of any type are returned; empty files have none.  A damaged or cut off record raises an error.
     """
-    ranges = files.where("bytes > 0").select("path", "bytes", F.explode(F.sequence(F.lit(0).cast("long"), F.col("bytes") - 1, F.lit(range_bytes).cast("long"))).alias("start"))
+    starts = F.expr(f"sequence(0L, bytes - 1, {range_bytes}L)")
+    ranges = files.where("bytes > 0").select("path", "bytes", F.explode(starts).alias("start"))
 
     def read(batches):
         rows, held = [], 0
@@ -150,7 +153,7 @@ def read_archives(files: DataFrame, range_bytes: int = 1 << 26) -> DataFrame:
         yield pd.DataFrame(rows, columns=names)
 
     names = [field.split()[0] for field in RECORDS.split(", ")]
-    return ranges.repartition("path", "start").mapInPandas(read, RECORDS)
+    return ranges.repartition(shuffle_partitions(files.sparkSession), "path", "start").mapInPandas(read, RECORDS)
 
 
 def list_archives(spark: SparkSession, folder: str) -> DataFrame:

@@ -53,10 +53,10 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
         steps.append(step)
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("steps"), "node")
     ranked = leaves.join(step.where("up is null"), ["tree", "node"]).withColumn("branch", F.row_number().over(order))
-    chosen = ranked.where(F.col("branch") <= branches).select("tree", "branch", "node")
+    chosen = saved(ranked.where(F.col("branch") <= branches).select("tree", "branch", "node"), "paths")
     for jump in reversed(steps[:-1]):  # each adds the messages that many replies above those found
         found = chosen.join(jump.select("tree", "node", "up"), ["tree", "node"]).where("up is not null")
-        chosen = chosen.unionAll(found.select("tree", "branch", F.col("up").alias("node")))
+        chosen = saved(chosen.unionAll(found.select("tree", "branch", F.col("up").alias("node"))), "paths")
     depth = step.select("tree", "node", (F.col("steps") - 1).alias("place"))
     return chosen.join(depth, ["tree", "node"]).select("tree", "branch", "node", "place")
 

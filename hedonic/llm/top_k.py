@@ -17,7 +17,7 @@ from .graph import saved
 from .vectors import matrix, unpacked
 
 #: Vectors in one tree, children of a node and vectors in a leaf at most.
-TREE, FAN_OUT, LEAF = 4096, 32, 32
+TREE, FAN_OUT, LEAF = 4096, 32, 256
 #: Groups of queries whose k-th scores a task remembers from one data tree to the next.
 REMEMBERED = 32
 
@@ -80,10 +80,11 @@ def search(queries: CoverTree, query_ids: np.ndarray, data: CoverTree, data_ids:
             held = data.order[data.start[d]:data.end[d]]
             found = queries.rows[asked] @ data.rows[held].T
             found[query_ids[asked][:, None] == data_ids[held]] = -np.inf
-            better = (found >= least[asked][:, None]).any(axis=1)
+            reached = found >= least[asked][:, None]
+            better, useful = reached.any(axis=1), reached.any(axis=0)
             if not better.any():
                 continue
-            asked, found = asked[better], found[better]
+            asked, held, found = asked[better], held[useful], found[np.ix_(better, useful)]
             both = np.hstack([scores[asked], found])
             names = np.hstack([ids[asked], np.broadcast_to(data_ids[held], found.shape)])
             best = np.lexsort((names, -both), axis=-1)[:, :k]

@@ -41,21 +41,21 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
                  .select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), "score", F.lit(1).alias("steps")), "replies")
     replied = step.where("up is not null").select("tree", F.col("up").alias("node")).distinct()
     leaves = step.join(replied, ["tree", "node"], "left_anti").select("tree", "node")
-    steps, left = [step], step.where("up is not null").count()
-    while left:
+    steps, left = [], step.where("up is not null").count()
+    while left:  # messages that have reached their root are not joined again
+        steps.append(step.where("up is not null"))
         above = step.select("tree", F.col("node").alias("up"), F.col("up").alias("top"), F.col("score").alias("more"), F.col("steps").alias("further"))
-        step = saved(step.join(above, ["tree", "up"], "left").select(
-            "tree", "node", F.col("top").alias("up"), (F.col("score") + F.coalesce("more", F.lit(0.0))).alias("score"),
-            (F.col("steps") + F.coalesce("further", F.lit(0))).alias("steps")), "replies")
+        further = steps[-1].join(above, ["tree", "up"]).select(
+            "tree", "node", F.col("top").alias("up"), (F.col("score") + F.col("more")).alias("score"), (F.col("steps") + F.col("further")).alias("steps"))
+        step = saved(step.where("up is null").unionByName(further), "replies")
         left, before = step.where("up is not null").count(), left
         if left == before:
             break  # only circles are left
-        steps.append(step)
     order = Window.partitionBy("tree").orderBy(F.desc("score"), F.desc("steps"), "node")
     ranked = leaves.join(step.where("up is null"), ["tree", "node"]).withColumn("branch", F.row_number().over(order))
     chosen = saved(ranked.where(F.col("branch") <= branches).select("tree", "branch", "node"), "paths")
-    for jump in reversed(steps[:-1]):  # each adds the messages that many replies above those found
-        found = chosen.join(jump.select("tree", "node", "up"), ["tree", "node"]).where("up is not null")
+    for jump in reversed(steps):  # each adds the messages that many replies above those found
+        found = chosen.join(jump.select("tree", "node", "up"), ["tree", "node"])
         chosen = saved(chosen.unionAll(found.select("tree", "branch", F.col("up").alias("node"))), "paths")
     depth = step.select("tree", "node", (F.col("steps") - 1).alias("place"))
     return chosen.join(depth, ["tree", "node"]).select("tree", "branch", "node", "place")

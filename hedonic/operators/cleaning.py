@@ -72,7 +72,7 @@ def clean_features(df: DataFrame, towns: DataFrame, source: DataFrame | None = N
 
 def clean_dwellings(raw: DataFrame, towns: DataFrame) -> DataFrame:
     """One valid, normalised, labelled row per listing (the training table)."""
-    latest = latest_versions(raw)
+    latest = latest_versions(raw.select(*CLEAN_COLUMNS, "ingested_at"))
     labelled = latest.where(F.col("price").isNotNull() & (F.col("price") > 0))
     slim = labelled.select(*CLEAN_COLUMNS)
     return clean_features(slim, towns, source=raw).select(*CLEAN_COLUMNS)

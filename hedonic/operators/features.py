@@ -20,7 +20,6 @@ from pyspark.sql import types as T
 
 from ..sources.tables import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 
-MAX_LEVELS = 10_000
 
 
 def missing_to_null(df: DataFrame, col: str) -> Column:
@@ -138,7 +137,8 @@ def _stat_aggs(df: DataFrame, numeric: list[str], categorical: list[str]) -> lis
     for c in numeric:
         v = missing_to_null(df, c).cast("double")
         aggs += [F.median(v).alias(f"{c}__med"), F.count(v).alias(f"{c}__cnt"),
-                 F.avg(v).alias(f"{c}__avg"), F.var_pop(v).alias(f"{c}__var")]
+                 F.avg(v).alias(f"{c}__avg"), F.var_pop(v).alias(f"{c}__var"),
+                 (F.min(v) == F.max(v)).alias(f"{c}__constant")]
     for c in categorical:
         aggs += [F.mode(F.col(c), True).alias(f"{c}__mode"),
                  F.sort_array(F.collect_set(F.col(c))).alias(f"{c}__levels")]
@@ -160,12 +160,12 @@ def _from_row(row, numeric: list[str], categorical: list[str], scale: bool) -> P
         mu = (n1 * mu1 + k * m) / n
         m2 = m2_1 + (m - mu1) ** 2 * n1 * k / n
         sd = math.sqrt(max(m2 / n, 0.0))
+        if row[f"{c}__constant"]:  # exactly, where sums would leave a tiny deviation
+            mu, sd = m, 0.0
         med[c], mean[c], std[c] = float(m), float(mu), (sd if sd > 0 else 1.0)
     modes, levels = {}, {}
     for c in categorical:
         lv = list(row[f"{c}__levels"] or [])
-        if len(lv) > MAX_LEVELS:
-            raise ValueError(f"{c}: {len(lv)} levels; too many for one-hot encoding")
         modes[c] = row[f"{c}__mode"]
         levels[c] = lv
     return Preparation(numeric=kept, categorical=list(categorical), medians=med, means=mean,

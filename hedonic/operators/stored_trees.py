@@ -3,7 +3,7 @@
 A node table has one row per node (model_id, tree_id, node_id, parent_id,
 feature, threshold, left_id, right_id, cover, value, tree_weight); a row goes
 left when ``feature <= threshold``.  Models are small, so the driver reads the
-node table once (with a size bound) and compiles each tree into a nested CASE
+node table once and compiles each tree into a nested CASE
 expression: routing then runs inside whole-stage codegen, with no join.
 """
 
@@ -14,10 +14,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.joins import bounded_collect
 from .features import Preparation
 
-MAX_NODES = 1_000_000
 INDICATOR_COLUMNS = ("city", "kind", "garage", "garden")
 
 
@@ -78,7 +76,7 @@ class Tree:
 def load_trees(nodes: DataFrame) -> dict[str, list[Tree]]:
     """Read a node table (copies of a node collapse) into trees, by model."""
     distinct = nodes.dropDuplicates(["model_id", "tree_id", "node_id"])
-    rows = bounded_collect(distinct, MAX_NODES, "tree node table")
+    rows = distinct.collect()
     models: dict[str, dict[int, Tree]] = {}
     for r in rows:
         trees = models.setdefault(r["model_id"], {})
@@ -90,8 +88,7 @@ def load_trees(nodes: DataFrame) -> dict[str, list[Tree]]:
 
 def tree_features(nodes: DataFrame) -> list[str]:
     """Distinct tested features of the whole table, in code-point order."""
-    rows = bounded_collect(nodes.where(F.col("feature").isNotNull()).select("feature").distinct(),
-                           MAX_NODES, "tree features")
+    rows = nodes.where(F.col("feature").isNotNull()).select("feature").distinct().collect()
     return sorted(r["feature"] for r in rows)
 
 

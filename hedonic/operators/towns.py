@@ -3,7 +3,7 @@
 A raw value is trimmed, composed to NFC and compared, ignoring case and white
 space, with each town's name and aliases.  The Python normalisation runs over
 the distinct raw values only; rows pick up the result through an equi-join on
-the raw text, broadcast when the mapping is small.
+the raw text.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.joins import broadcast_if_small
 from ..functions.text import normalise_batches
 
 _NORM_FIELDS = [T.StructField("text", T.StringType()), T.StructField("key", T.StringType())]
@@ -45,7 +44,7 @@ def city_mapping(raw: DataFrame, towns: DataFrame, column: str = "city") -> Data
     """
     distinct = raw.select(F.col(column).alias("raw_city")).where(F.col("raw_city").isNotNull()).distinct()
     normalised = _normalise(distinct, "raw_city")
-    keys = broadcast_if_small(town_keys(towns))
+    keys = town_keys(towns)
     return (normalised.join(keys, "key", "left")
             .select("raw_city", "town_id", "name",
                     F.coalesce(F.col("name"), F.col("text")).alias("city")))
@@ -58,7 +57,7 @@ def resolve_city(df: DataFrame, towns: DataFrame, column: str = "city",
     ``source`` is the table whose distinct raw values build the mapping
     (default ``df``); passing the raw scan avoids recomputing upstream shuffles.
     """
-    mapping = broadcast_if_small(city_mapping(source if source is not None else df, towns, column))
+    mapping = city_mapping(source if source is not None else df, towns, column)
     extra = [F.col("m.town_id").alias("town_id"), F.col("m.name").alias("town")] if keep_town else []
     out_cols = [F.col("m.city").alias(c) if c == column else F.col(f"d.{c}") for c in df.columns]
     return (df.alias("d").join(mapping.alias("m"), F.col(f"d.{column}") == F.col("m.raw_city"), "left")

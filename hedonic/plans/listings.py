@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.dates import hours_between, utc_month
-from ..functions.joins import broadcast_if_small
 from ..operators import cleaning
 from ..operators.split import holdout_split as _holdout
 from ..operators.split import kfold_assign as _kfold
@@ -55,7 +54,7 @@ def kfold_assign(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
 def take_rows(spark: SparkSession, data_dir: str, ids: list[int] | None = None, n: int = 5) -> DataFrame:
     """Chosen listings by id, or the ``n`` smallest ids (a top-n report)."""
     clean = clean_table(spark, data_dir)
-    if ids:
+    if ids is not None:
         wanted = spark.createDataFrame([(int(i),) for i in set(ids)], "dwelling_id bigint")
         return clean.join(F.broadcast(wanted), "dwelling_id", "left_semi")
     return clean.orderBy("dwelling_id").limit(n)
@@ -120,7 +119,7 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     n_distinct = raw.distinct().count()
     mapping = city_mapping(raw, towns)
     per_city = raw.groupBy(F.col("city").alias("raw_city")).agg(F.count(F.lit(1)).alias("c"))
-    unmatched = (per_city.join(broadcast_if_small(mapping), "raw_city")
+    unmatched = (per_city.join(mapping, "raw_city")
                  .where(F.col("town_id").isNull() & F.col("city").isNotNull())
                  .agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0])
     n = row["n"]

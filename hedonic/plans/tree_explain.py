@@ -64,8 +64,10 @@ def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored_trees.impurity_importance(tables.tree_nodes(spark, data_dir))
 
 
-def _shap(st: StoredTrees, model_id: str) -> DataFrame:
-    return shapley.shap_values(st.test_inputs(), st.models[model_id], st.features)
+def _shap(st: StoredTrees, model_id: str, ids: DataFrame | None = None) -> DataFrame:
+    """Shapley values of the held-out listings, or of those whose dwelling_id is in ``ids``."""
+    inputs = st.test_inputs() if ids is None else st.test_inputs().join(ids, "dwelling_id", "left_semi")
+    return shapley.shap_values(inputs, st.models[model_id], st.features)
 
 
 def shap_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,11 +94,10 @@ def shap_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_shap(shap_values(spark, data_dir))
 
 
-def breakdown(shap: DataFrame, ids: DataFrame) -> DataFrame:
-    chosen = shap.join(F.broadcast(ids), "dwelling_id", "left_semi")
+def breakdown(shap: DataFrame) -> DataFrame:
     w = Window.partitionBy("dwelling_id").orderBy(F.abs("phi").desc(), F.col("feature"))
     run = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return chosen.select(
+    return shap.select(
         "dwelling_id", F.row_number().over(w).cast("int").alias("step"), "feature", "phi",
         F.signum("phi").cast("int").alias("sign"),
         (F.col("base_value") + F.sum("phi").over(run)).alias("cumulative"))
@@ -104,17 +105,14 @@ def breakdown(shap: DataFrame, ids: DataFrame) -> DataFrame:
 
 def shap_breakdown(spark: SparkSession, data_dir: str, ids: list[int] | None = None) -> DataFrame:
     st = load(spark, data_dir)
-    shap = _shap(st, "single")
-    if ids:
+    if ids is not None:
         chosen = spark.createDataFrame([(int(i),) for i in set(ids)], "dwelling_id bigint")
     else:
         chosen = st.data.where(F.col("is_test")).agg(F.min("dwelling_id").alias("dwelling_id"))
-    return breakdown(shap, chosen)
+    return breakdown(_shap(st, "single", chosen))
 
 
-def decision_paths(shap: DataFrame, n: int = DECISION_ROWS) -> DataFrame:
-    first = shap.select("dwelling_id").distinct().orderBy("dwelling_id").limit(n)
-    rows = shap.join(F.broadcast(first), "dwelling_id", "left_semi")
+def decision_paths(rows: DataFrame) -> DataFrame:
     order = rows.groupBy("feature").agg(F.avg(F.abs("phi")).alias("m"))
     order = order.select("feature", F.row_number().over(Window.orderBy("m", "feature")).cast("int").alias("position"))
     w = (Window.partitionBy("dwelling_id").orderBy("position")
@@ -125,7 +123,9 @@ def decision_paths(shap: DataFrame, n: int = DECISION_ROWS) -> DataFrame:
 
 
 def shap_decision_paths(spark: SparkSession, data_dir: str, n: int = DECISION_ROWS) -> DataFrame:
-    return decision_paths(shap_values(spark, data_dir), n)
+    st = load(spark, data_dir)
+    first = st.data.where(F.col("is_test")).select("dwelling_id").orderBy("dwelling_id").limit(n)
+    return decision_paths(_shap(st, "single", first))
 
 
 def shap_interactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import broadcast_if_small
 from .csv import LISTING_CSV_COLUMNS
 
 DECIMAL_COLUMNS = ("surface", "distance_km")
@@ -57,12 +56,15 @@ def copy_bounds(heads: DataFrame) -> DataFrame:
                          F.when(F.size("h") > 1, F.col("h")[1]["line_id"]).alias("__h2"))
 
 
-def parse_body(lines: DataFrame, bounds: DataFrame) -> DataFrame:
-    """Typed data lines of first copies, given ``copy_bounds``; reason NULL when accepted."""
+def parse_body(lines: DataFrame, bounds: DataFrame, how: str = "inner") -> DataFrame:
+    """Typed data lines of first copies, given ``copy_bounds``; reason NULL when accepted.
+
+    With ``how="left"``, lines of files without a header line are kept and rejected.
+    """
     headers = header_positions(bounds.select("file_name", F.lit(1).alias("line_no"), F.col("__head").alias("line")))
     meta = bounds.select("file_name", "__h1", "__h2").join(headers, "file_name")
-    body = lines.where(F.col("line_no") > 1).join(broadcast_if_small(meta), "file_name")
-    keep = (F.col("line_id") >= F.col("__h1")) & (F.col("__h2").isNull() | (F.col("line_id") < F.col("__h2")))
+    body = lines.where(F.col("line_no") > 1).join(meta, "file_name", how)
+    keep = F.col("__h1").isNull() | (F.col("line_id") >= F.col("__h1")) & (F.col("__h2").isNull() | (F.col("line_id") < F.col("__h2")))
     body = body.where(keep).withColumn("__line", _strip_cr(F.col("line")))
     body = body.where(F.trim(F.regexp_replace("__line", r"(?U)\s+", "")) != "")
     fields = F.transform(F.split(F.col("__line"), _SPLIT, -1), _clean_field)
@@ -75,8 +77,8 @@ def parse_body(lines: DataFrame, bounds: DataFrame) -> DataFrame:
             valid = v.isNull() | v.rlike(_DECIMAL)
             typed[c] = F.when(v.rlike(_DECIMAL), v.cast("double"))
         elif c in INTEGER_COLUMNS:
-            valid = v.isNull() | (v.rlike(_INTEGER) & v.cast("bigint").isNotNull())
-            typed[c] = F.when(v.rlike(_INTEGER), v.cast("bigint"))
+            valid = v.isNull() | (v.rlike(_INTEGER) & v.try_cast("bigint").isNotNull())
+            typed[c] = F.when(v.rlike(_INTEGER), v.try_cast("bigint"))
         else:
             valid = F.lit(True)
             typed[c] = v
@@ -91,7 +93,7 @@ def parse_body(lines: DataFrame, bounds: DataFrame) -> DataFrame:
 def parse_lines(lines: DataFrame) -> DataFrame:
     """All data lines of first copies with typed columns and a rejection reason (NULL if accepted)."""
     heads = lines.where(F.col("line_no") == 1).select("file_name", "line_id", "line")
-    return parse_body(lines, copy_bounds(heads))
+    return parse_body(lines, copy_bounds(heads), how="left")
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import types as T
 
 from ..functions.dates import hours_between, utc_month
 from ..operators import cleaning
+from ..operators.medians import exact_medians, same_group
 from ..operators.split import holdout_split as _holdout
 from ..operators.split import kfold_assign as _kfold
 from ..operators.towns import city_mapping, resolve_city
 from ..operators.towns import resolve_towns as _resolve_towns
-from ..session import scratch_path
+from ..session import checkpoint_root, scratch_path
 from ..sources import tables
 from ..sources.csv import LISTING_CSV_COLUMNS, csv_scan, csv_sink
 from .common import clean_table
@@ -149,22 +150,26 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def city_price_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_table(spark, data_dir)
-    ppm = F.when(F.col("surface").isNotNull(), F.col("price") / F.col("surface"))
-    return clean.groupBy("city").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg("price").alias("mean_price"),
-        F.median(F.col("price").cast("double")).alias("median_price"),
-        F.min("price").alias("min_price"),
-        F.max("price").alias("max_price"),
-        F.median(ppm).alias("median_price_per_m2"))
+    checkpoint_root(spark)
+    prices = (clean_table(spark, data_dir)
+              .select("city", "price", (F.col("price") / F.col("surface")).alias("per_m2")).checkpoint())
+    summary = prices.groupBy("city").agg(F.count(F.lit(1)).alias("n"), F.avg("price").alias("mean_price"),
+                                         F.min("price").alias("min_price"), F.max("price").alias("max_price"))
+    medians = exact_medians(prices, ["city"], {"median_price": "price", "median_price_per_m2": "per_m2"})
+    return (summary.alias("s").join(medians.alias("m"), same_group("s", "m", ["city"]))
+            .select("s.city", "n", "mean_price", "median_price", "min_price", "max_price", "median_price_per_m2"))
 
 
 def monthly_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = clean_table(spark, data_dir).where(F.col("surface").isNotNull())
-    return (clean.groupBy("city", utc_month("listed_at").alias("month"))
-            .agg(F.count(F.lit(1)).alias("n"),
-                 F.median(F.col("price") / F.col("surface")).alias("median_price_per_m2")))
+    checkpoint_root(spark)
+    prices = (clean_table(spark, data_dir).where(F.col("surface").isNotNull())
+              .select("city", utc_month("listed_at").alias("month"), (F.col("price") / F.col("surface")).alias("per_m2"))
+              .checkpoint())
+    by = ["city", "month"]
+    medians = exact_medians(prices, by, {"median_price_per_m2": "per_m2"})
+    return (prices.groupBy(*by).agg(F.count(F.lit(1)).alias("n")).alias("s")
+            .join(medians.alias("m"), same_group("s", "m", by))
+            .select("s.city", "s.month", "n", "median_price_per_m2"))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:

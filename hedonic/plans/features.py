@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.features import Preparation, fit_preparation
+from ..operators.features import Preparation, fit_preparation, missing_to_null
 from ..sources.tables import CATEGORICAL_FEATURES, NUMERIC_FEATURES
 from .common import clean_split
 
@@ -21,6 +21,19 @@ def impute_median(spark: SparkSession, data_dir: str) -> DataFrame:
                                         if c in prep.numeric])
 
 
+def approx_median_impute(spark: SparkSession, data_dir: str, accuracy: int = 10_000) -> DataFrame:
+    """Fill missing numbers with approximate training medians, at most n / accuracy ranks from the middle.
+
+    For columns with too many distinct values for an exact median. A column without training values stays missing.
+    """
+    data = clean_split(spark, data_dir)
+    present = {c: missing_to_null(data, c).cast("double") for c in NUMERIC_FEATURES}
+    fill = data.where(~F.col("is_test")).agg(
+        *[F.percentile_approx(v, 0.5, accuracy).alias(c) for c, v in present.items()]).first()
+    return data.select("dwelling_id", *[F.coalesce(v, F.lit(fill[c])).cast("double").alias(c)
+                                        for c, v in present.items()])
+
+
 def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     data, prep = _prep(spark, data_dir, scale=False)
     return data.select("dwelling_id", *[prep.imputed_category(c).alias(c) for c in CATEGORICAL_FEATURES])

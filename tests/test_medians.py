@@ -6,6 +6,8 @@ import numpy as np
 import pytest
 
 from hedonic.operators.medians import exact_medians
+from hedonic.plans.common import clean_split
+from hedonic.plans.features import approx_median_impute
 
 
 def test_matches_numpy(spark):
@@ -19,3 +21,16 @@ def test_matches_numpy(spark):
     for g, values in groups.items():
         assert found[g][0] == pytest.approx(np.median(values), rel=1e-12)
         assert found[g][1] == (None if g == "one" else pytest.approx(-2 * np.median(values), rel=1e-12))
+
+
+def test_approximate_medians_fill_only_missing_values(spark, small_dir):
+    columns = ["surface", "bedrooms", "bathrooms", "year_built", "distance_km"]
+    before = clean_split(spark, small_dir).toPandas().set_index("dwelling_id").sort_index()
+    after = approx_median_impute(spark, small_dir).toPandas().set_index("dwelling_id").sort_index()
+    for c in columns:
+        missing = before[c].isna()
+        train = before.loc[~before["is_test"], c].dropna().astype(float)
+        assert (after.loc[~missing, c] == before.loc[~missing, c].astype(float)).all()
+        assert after.loc[missing, c].nunique() <= 1
+        low, high = np.quantile(train, 0.495, method="lower"), np.quantile(train, 0.505, method="higher")
+        assert after.loc[missing, c].between(low, high).all()

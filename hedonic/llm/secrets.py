@@ -1,11 +1,14 @@
 """Find leaked credentials in texts, with a random forest that removes false positives.
 
-Any long run of key-like characters with a digit in it is a candidate.  The forest judges each by its shape and by the
-words around it.  All steps are DataFrame expressions.
+Any long run of key-like characters with a digit in it is a candidate, and so is any value that is assigned to a
+credential's name or stands as the password in a URL, whatever its length and signs.  The forest judges each by its shape
+and by the words around it.  All steps are DataFrame expressions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -20,7 +23,8 @@ TRAINING_ROWS = 20_000
 MASK = "[SECRET]"
 
 #: Names that credentials are given to.
-CREDENTIAL_NAMES = "token|secret|passw|passphrase|pwd|api_?-?key|access_?-?key|private_?-?key|auth|bearer|credential"
+CREDENTIAL_NAMES = (r"token|secret|passw|passphrase|pwd|api_?-?key|access_?-?key|private_?-?key|auth(?!ors?\b|orit)|bearer|"
+                    "credential")
 #: Names of harmless values of the same shape.
 HARMLESS_NAMES = "commit|revision|sha1|sha256|md5|digest|checksum|hash|uuid|guid|isbn|serial|order|invoice|card|phone|version"
 #: Dictionary of words that identifiers, file names and placeholders are made of.
@@ -34,16 +38,34 @@ DICTIONARY = ("account|address|admin|banner|build|button|change|channel|class|cl
 #: Parts of paths under which credentials are mostly made up.
 HARMLESS_PATHS = "test|spec|example|sample|fixture|mock|doc|lock|vendor"
 
+#: What stands between a name and its value: an assignment, also after a type, or the end of a tag.
+ASSIGNMENT = r"[\\\"'`\])]*+\s*+(?::\s*+[\w.\[\]|]++\s++=|[:=]{1,3}>?|>)\s*+(?:(?i:bearer|basic)\s++)?+"
+#: Where a value without quotes ends: before the next assignment, a closing tag, or closing signs at the end of the word.
+VALUE_END = r"[,;&]\s*+[\"']?[\w .\-]{1,40}[\"']?[=:]|</|[.,;)\]}>\"'`]{0,4}(?:\s|$)"
+QUOTED = "|".join(rf"{q}(?:[^{q}\\\n]|\\.)++{q}" for q in "\"'`")
+#: Patterns of given credentials; each ends with its only group, the value.
+GIVEN = [rf"(?i:{CREDENTIAL_NAMES})[\w.\-]{{0,200}}+{ASSIGNMENT}({QUOTED}|(?:(?!{VALUE_END})\S)++)",
+         r"://[^\s/:@]*+:([^\s/]+)(?=@)"]
+#: Characters of the text around a given value in which its neighbouring words are looked for.
+NEARBY = 200
+
 FEATURES = ["length", "runs", "distinct", "digits", "upper", "hex", "covered", "named", "harmless", "quoted", "assigned", "path"]
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
-    """All candidates with their surroundings: (id, path, before, word, after, candidate), one row per occurrence.
+    """All candidates with their surroundings: (id, path, before, word, after, candidate, place, cover), one row per occurrence.
 
     ``word`` is the candidate's whole word with quotes and signs, ``before`` the two words ahead of it, ``after`` the next.
+    To mask the candidate, ``place`` is to be replaced by ``cover`` in the text.
     """
     path = F.col(path_col).cast("string") if path_col else F.lit(None).cast("string")
-    words = docs.select(F.col(id_col).alias("id"), path.alias("path"), F.split(F.col(text_col), r"\s+").alias("words"))
+    texts = docs.select(F.col(id_col).alias("id"), path.alias("path"), F.col(text_col).alias("text"))
+    return reduce(DataFrame.unionAll, [_long_runs(texts), *(_given_values(texts, pattern) for pattern in GIVEN)])
+
+
+def _long_runs(texts: DataFrame) -> DataFrame:
+    """The candidates that are long runs of key-like characters."""
+    words = texts.select("id", "path", F.split("text", r"\s+").alias("words"))
 
     def word(at: Column) -> Column:
         return F.coalesce(F.get("words", at), F.lit(""))
@@ -53,13 +75,48 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     places = F.array_compact(F.transform("words", lambda w, i: F.when((F.length(w) >= 16) & w.rlike("[0-9]"), i)))
     near = words.withColumn("places", places).where(F.size("places") > 0).select("id", "path", F.inline(F.transform("places", surroundings)))
-    return near.select("*", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))).alias("candidate")).where(F.col("candidate").rlike("[0-9]"))
+    runs = near.select("*", F.explode(F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0))).alias("candidate"))
+    return runs.where(F.col("candidate").rlike("[0-9]")).select("*", F.col("candidate").alias("place"), F.lit(MASK).alias("cover"))
+
+
+def _given_values(texts: DataFrame, pattern: str) -> DataFrame:
+    """The candidates that ``pattern`` finds, without those that are long runs as a whole.
+
+    A value that could be a common word or number is masked only where it is given, others wherever they stand.
+    """
+    found = texts.where(F.col("text").rlike(pattern)).select(
+        "id", "path", F.split("text", pattern, -1).alias("between"),
+        *(F.regexp_extract_all("text", F.lit(pattern), F.lit(group)).alias(name) for group, name in enumerate(["hits", "values"])))
+
+    def part(name: str, at: Column) -> Column:
+        return F.coalesce(F.get(name, at), F.lit(""))
+
+    def surroundings(hit: Column, i: Column) -> Column:
+        value = part("values", i)
+        lead = F.left(hit, F.length(hit) - F.length(value))
+        return F.struct(value.alias("value"), lead.alias("lead"),
+                        F.split(F.concat(F.right(F.concat(part("hits", i - 1), part("between", i)), F.lit(NEARBY)), lead), r"\s+").alias("ahead"),
+                        F.left(F.concat(part("between", i + 1), part("hits", i + 1)), F.lit(NEARBY)).alias("behind"))
+
+    near = found.select("id", "path", F.inline(F.transform("hits", surroundings)))
+    bare = F.when(F.col("value").rlike(f"(?s)^(?:{QUOTED})$"), F.expr("substring(value, 2, length(value) - 2)")).otherwise(F.col("value"))
+    last, behind = F.size("ahead") - 1, F.split("behind", r"\s+")
+    word = F.concat(part("ahead", last), "value", F.get(behind, F.lit(0)))
+    distinctive = (F.length("candidate") >= 8) & F.col("candidate").rlike("[A-Za-z]") & F.col("candidate").rlike("[^A-Za-z]")
+    end = F.left("behind", F.lit(1))
+    return (near.withColumn("candidate", bare)
+            .where(~(F.col("candidate").rlike(f"^{CANDIDATE}$") & F.col("candidate").rlike("[0-9]")))
+            .select("id", "path", F.concat_ws(" ", part("ahead", last - 2), part("ahead", last - 1)).alias("before"), word.alias("word"),
+                    F.coalesce(F.get(behind, F.lit(1)), F.lit("")).alias("after"), "candidate",
+                    F.when(distinctive, F.col("candidate")).otherwise(F.concat("lead", "value", end)).alias("place"),
+                    F.when(distinctive, F.lit(MASK)).otherwise(F.concat("lead", F.replace("value", "candidate", F.lit(MASK)), end)).alias("cover")))
 
 
 def with_features(found: DataFrame) -> DataFrame:
     """Add the numbers that the forest judges by, each a double named as in FEATURES."""
     value, size = F.col("candidate"), F.length("candidate")
-    ahead = F.concat_ws(" ", "before", F.split_part("word", F.col("candidate"), F.lit(1)))
+    behind = F.length(F.split_part("word", value, F.lit(-1)))
+    ahead = F.concat_ws(" ", "before", F.left("word", F.length("word") - behind - size))
 
     def without(pattern: str) -> Column:
         return F.length(F.regexp_replace(value, pattern, ""))
@@ -72,7 +129,7 @@ def with_features(found: DataFrame) -> DataFrame:
         "upper": 1 - without("[A-Z]") / size,
         "hex": value.rlike("^([0-9a-f]+|[0-9A-F]+)$"),
         "covered": 1 - without(f"(?i){DICTIONARY}") / size,
-        "named": ahead.rlike(f"(?i){CREDENTIAL_NAMES}"),
+        "named": ahead.rlike(rf"(?i){CREDENTIAL_NAMES}|://[^\s/:@]*:$"),
         "harmless": F.concat_ws(" ", ahead, "after").rlike(f"(?i){HARMLESS_NAMES}"),
         "quoted": F.col("word").rlike("[\"'`]"),
         "assigned": ahead.rlike("[=:]"),
@@ -84,12 +141,13 @@ def with_features(found: DataFrame) -> DataFrame:
 def label_clear_cases(featured: DataFrame) -> DataFrame:
     """Label the findings that need no model, to train on: ``label`` 1 for a credential, 0 for none, null if unclear.
 
-    A value of mixed letters and digits that is assigned to a credential's name is one.  Plain numbers, values made of
+    A value of mixed letters and digits that is given as a credential is one, unless it is very short.  Plain numbers, values made of
     dictionary words and those named as something harmless aren't.
     """
     return featured.withColumn("label", F.expr(
         "case when digits = 1 or covered > 0.4 or (harmless = 1 and named = 0) then 0d "
-        "when named = 1 and assigned = 1 and harmless = 0 and path = 0 and runs > 0.2 and covered < 0.2 then 1d end"))
+        "when named = 1 and assigned = 1 and harmless = 0 and path = 0 and runs > 0.2 and covered < 0.2 "
+        "and digits > 0 and length >= 6 then 1d end"))
 
 
 def train_forest(labelled: DataFrame, seed: int = 0):
@@ -119,16 +177,22 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     after, probability and is_secret, one row per occurrence.  Null and empty texts have no findings; repeated rows are
     scanned each; a null id is kept.  Other columns are not read.
     """
-    found = saved(label_clear_cases(with_features(find_candidates(docs, id_col, text_col, path_col))), "findings")
-    judged = judge(found, train_forest(with_features(labelled) if labelled is not None else found))
+    judged = _judged_candidates(docs, id_col, text_col, path_col, labelled)
     return judged.select(F.col("id").alias(id_col), "candidate", "before", "after", "probability",
                          (F.col("probability") >= threshold).alias("is_secret"))
 
 
+def _judged_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str | None, labelled: DataFrame | None = None) -> DataFrame:
+    found = saved(label_clear_cases(with_features(find_candidates(docs, id_col, text_col, path_col))), "findings")
+    return judge(found, train_forest(with_features(labelled) if labelled is not None else found))
+
+
 def mask_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str | None = None) -> DataFrame:
     """``docs`` with every credential in its text replaced by MASK; all rows and columns stay."""
-    secrets = (scan_secrets(docs, id_col, text_col, path_col).where("is_secret")
-               .groupBy(F.col(id_col).alias("_secrets_id")).agg(F.collect_set("candidate").alias("_secrets")))
-    masked = F.aggregate(F.sort_array("_secrets", asc=False), F.col(text_col), lambda text, s: F.replace(text, s, F.lit(MASK)))
+    # The longest places come first, so that none is broken up by a shorter one inside it.
+    secrets = (_judged_candidates(docs, id_col, text_col, path_col).where("probability >= 0.5")
+               .groupBy(F.col("id").alias("_secrets_id"))
+               .agg(F.sort_array(F.collect_set(F.struct(F.length("place").alias("size"), "place", "cover")), asc=False).alias("_secrets")))
+    masked = F.aggregate("_secrets", F.col(text_col), lambda text, s: F.replace(text, s["place"], s["cover"]))
     joined = docs.join(secrets, F.col(id_col).eqNullSafe(F.col("_secrets_id")), "left")
     return joined.withColumn(text_col, F.when(F.col("_secrets").isNull(), F.col(text_col)).otherwise(masked)).select(docs.columns)

@@ -2,7 +2,7 @@
 
 import random
 
-from hedonic.llm.secrets import MASK, mask_secrets, scan_secrets
+from hedonic.llm.secrets import MASK, find_candidates, mask_secrets, scan_secrets
 
 
 def made_up(rng, kind):
@@ -35,3 +35,32 @@ def test_forest_separates_held_out_findings(spark):
     assert texts.text.fillna("").str.contains(MASK, regex=False).sum() == 100 + 3
     assert scan_secrets(docs.limit(0)).count() == 0
     assert mask_secrets(docs.where("doc_id > 999")).count() == 3
+
+
+def test_given_credentials_of_any_length_and_signs(spark):
+    # All credentials here are made up for this test.
+    given = {1: ('password = "hunter2hunter2" here', "hunter2hunter2"), 2: ("see postgres://app:Xk29fLq8Zw@db1/prod now", "Xk29fLq8Zw"),
+             3: ("Server=db1;Password=p$4!x,Z9;User Id=app", "p$4!x,Z9"), 4: ('api_key: "QwErTyUiOpAsDfGhJk"', "QwErTyUiOpAsDfGhJk"),
+             5: ("passphrase = 'correct horse\tbattery 9 staple'", "correct horse\tbattery 9 staple"), 6: ("a cat, pwd=a9, a dog", "a9"),
+             7: ("my-long-secret-identifier-name = 'k7#Lm2'", "k7#Lm2"), 8: ("<password>t0psy-turvy</password>", "t0psy-turvy"),
+             9: ('password: str = "Zu8$kw"', "Zu8$kw"), 10: ("redis://:n0p@ss@cache", "n0p@ss")}
+    rng = random.Random(3)
+    rows = [(i, text) for i, (text, _) in given.items()]
+    rows += [(100 + i, f'token = "{made_up(rng, "hex")}" card {"".join(rng.choices("0123456789", k=16))}') for i in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = scan_secrets(docs).where("doc_id < 100").toPandas()
+    assert {(int(i), c) for i, c in zip(found.doc_id, found.candidate)} == {(i, value) for i, (_, value) in given.items()}
+    assert found.is_secret.all(), found
+    texts = {r.doc_id: r.text for r in mask_secrets(docs).where("doc_id < 100").collect()}
+    assert texts == {i: text.replace(value, MASK) for i, (text, value) in given.items()}
+
+
+def test_short_values_are_masked_only_where_they_are_given(spark):
+    # Made-up passwords that are also common words or numbers.
+    docs = spark.createDataFrame([(1, "a cat sat; pwd=cat and password='7' for 7 cats")], "doc_id long, text string")
+    found = find_candidates(docs).collect()
+    assert {(r.candidate, r.before) for r in found} == {("cat", "cat sat;"), ("7", "pwd=cat and")}
+    text = docs.first().text
+    for r in found:
+        text = text.replace(r.place, r.cover)
+    assert text == f"a cat sat; pwd={MASK} and password='{MASK}' for 7 cats"

@@ -7,7 +7,9 @@ the shares differ at each level.  A host is blocked if even the lower bound of i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from importlib.resources import files
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .graph import saved
@@ -49,14 +51,45 @@ def _strength(groups: DataFrame) -> float:
     return 1 / min(max(correlation, 1e-3), 0.999) - 1
 
 
+def public_suffixes(spark: SparkSession) -> tuple[DataFrame, int]:
+    """The public suffix list as (ending, labels, size), and the most labels of an ending.
+
+    The longest ending (of ``labels`` labels) that fits a host tells how many labels the host's suffix has: ``size``.
+    """
+    sizes = {}
+    for line in files(__package__).joinpath("public_suffix_list.txt").read_text("utf-8").splitlines():
+        rule = line.split(" ")[0]
+        if not rule or rule.startswith("//"):
+            continue
+        ending = rule.removeprefix("!").removeprefix("*.")
+        size = ending.count(".") + 1 + rule.startswith("*.") - rule.startswith("!")
+        for name in {ending, ending.encode("idna").decode()}:
+            sizes[name] = max(size, sizes.get(name, 0))
+    rows = [(name, name.count(".") + 1, size) for name, size in sizes.items()]
+    return spark.createDataFrame(rows, "ending string, labels int, size int"), max(labels for _, labels, _ in rows)
+
+
+def with_registered_domain(hosts: DataFrame) -> DataFrame:
+    """Add ``suffix``, under which anyone can register names, and ``domain``, the registered one, to ``hosts`` (host, ...)."""
+    endings, longest = public_suffixes(hosts.sparkSession)
+    found = hosts
+    for n in range(1, longest + 1):
+        level = endings.where(F.col("labels") == n).select(F.col("ending").alias(f"_ending{n}"), F.col("size").alias(f"_size{n}"))
+        found = found.join(F.broadcast(level), F.substring_index("host", ".", -n) == F.col(f"_ending{n}"), "left")
+    size = F.coalesce(*[F.col(f"_size{n}") for n in range(longest, 0, -1)], F.lit(1))
+    return (found.withColumn("_size", size)
+            .select(*hosts.columns, F.expr("substring_index(host, '.', -_size - 1)").alias("domain"),
+                    F.expr("substring_index(host, '.', -_size)").alias("suffix")))
+
+
 def host_reputation(pages: DataFrame, z: float = 1.645) -> DataFrame:
     """Bad share of every host: ``pages`` (host, bad: 1, 0 or null if unlabelled) to (host, n, bad_share, lower_bound).
 
-    The registered domain is the last two labels of the host, the suffix its last one.  ``z`` sets how many standard
+    Suffixes are those of the public suffix list, a registered domain has one label more.  ``z`` sets how many standard
     deviations of the posterior the bound lies below its mean.
     """
-    hosts = saved(pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad"))
-                  .withColumns({"domain": F.substring_index("host", ".", -2), "suffix": F.substring_index("host", ".", -1)}), "hosts")
+    counts = pages.groupBy("host").agg(F.count("bad").alias("n"), F.coalesce(F.sum("bad"), F.lit(0)).cast("double").alias("bad"))
+    hosts = saved(with_registered_domain(counts), "hosts")
     domains = hosts.groupBy("suffix", "domain").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     suffixes = domains.groupBy("suffix").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"))
     total, bad = suffixes.agg(F.sum("n"), F.sum("bad")).first()

@@ -1,6 +1,6 @@
 """URL rules on odd addresses, and reputation of hosts with few and many outcomes."""
 
-from hedonic.llm.url_filter import judge_urls
+from hedonic.llm.url_filter import judge_urls, with_registered_domain
 
 RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"), ("allow", "com", "/fr/"), ("block", "com", "/de/")]
 
@@ -29,3 +29,11 @@ def test_bad_hosts_are_blocked_only_on_evidence(spark):
     verdicts = {r.host: r for r in got.collect()}
     assert [h for h, r in verdicts.items() if r.verdict == "block"] == ["bad.one.net"]
     assert verdicts["good.one.net"].bad_share < verdicts["none.one.net"].bad_share < verdicts["new.one.net"].bad_share
+
+
+def test_registered_domains_under_long_suffixes(spark):
+    domains = {"a.b.shop.co.uk": ("shop.co.uk", "co.uk"), "other.co.uk": ("other.co.uk", "co.uk"), "co.uk": ("co.uk", "co.uk"),
+               "www.shop.com.au": ("shop.com.au", "com.au"), "a.example.org": ("example.org", "org"), "x.y.foo.ck": ("y.foo.ck", "foo.ck"),
+               "a.www.ck": ("www.ck", "ck"), "a.b.unlisted": ("b.unlisted", "unlisted"), "": ("", "")}
+    got = with_registered_domain(spark.createDataFrame([(h,) for h in domains], "host string")).collect()
+    assert {r.host: (r.domain, r.suffix) for r in got} == domains and len(got) == len(domains)

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import scratch_path
-from . import grid_join, importance, packing, secrets, simhash, top_k, url_filter, warc, word_bpe
+from . import (exact_dedup, filter_audit, grid_join, importance, packing, ranked_search, secrets, simhash, top_k, url_filter,
+               warc, word_bpe)
 from .graph import saved
 
 #: Rules for page addresses as (verdict, host, path).
@@ -86,3 +87,18 @@ def judged_pages(spark: SparkSession, folder: str) -> DataFrame:
     bad = F.greatest((F.col("quality") == 0).cast("int"), F.col("toxic").cast("int"))
     outcomes = read(spark, folder, "labels").select(F.col("doc_id").alias("page_id"), bad.alias("bad"))
     return url_filter.judge_urls(read(spark, folder, "pages"), outcomes, URL_RULES)
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of texts, equal but for white space, that every document belongs to, and whether it is the one that stays."""
+    return exact_dedup.exact_duplicates(read(spark, folder, "documents"), hash_all=True)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each text filter removes from every language, in every order of the filters."""
+    return filter_audit.audit_filters(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark passage best."""
+    return ranked_search.search_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=10)

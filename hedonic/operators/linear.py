@@ -167,6 +167,13 @@ def ols(stats: GramStats) -> tuple[np.ndarray, float]:
     return w, float(my - mx @ w)
 
 
+def least_norm(stats: GramStats) -> tuple[np.ndarray, float]:
+    """Least squares with an intercept; among equally good fits, the one with the smallest sum of squared coefficients."""
+    mx, my, sxx, sxy, _ = stats.centered()
+    w = np.linalg.pinv(sxx, rcond=1e-11, hermitian=True) @ sxy if len(sxy) else sxy
+    return w, float(my - mx @ w)
+
+
 def ridge(stats: GramStats, alpha: float) -> tuple[np.ndarray, float]:
     """Minimise SSE + alpha * |w|^2 with an unpenalised intercept."""
     mx, my, sxx, sxy, _ = stats.centered()

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators import partial_dependence as partial
 from ..operators import shapley, stored_trees
 from ..operators.features import Preparation, fit_preparation
 from ..session import scratch_path
@@ -187,3 +188,9 @@ def explain_tree_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     for f in DEPENDENCE_FEATURES:
         dep.where(F.col("feature") == f).write.mode("overwrite").parquet(f"{out_dir}/dependence_{f}")
     return summarise_shap(shap)
+
+
+def partial_dependence(spark: SparkSession, data_dir: str, model_id: str = "forest") -> DataFrame:
+    """How the stored forest's mean price moves with each feature while the held-out listings keep their other features."""
+    st = load(spark, data_dir)
+    return partial.partial_dependence(st.test_inputs().drop("dwelling_id"), st.models[model_id], st.features)

@@ -185,7 +185,8 @@ def elastic_net(stats: GramStats, alpha: float, l1_ratio: float = 1.0,
                 w0: np.ndarray | None = None, tol: float = 1e-10, max_iter: int = 100_000) -> tuple[np.ndarray, float]:
     """Minimise SSE/(2n) + alpha*rho*|w|_1 + alpha*(1-rho)*|w|^2/2 by coordinate descent.
 
-    Works on the centred covariance, so each sweep costs O(p^2) regardless of n.
+    Works on the centred covariance, so each sweep costs O(p^2) regardless of n.  After each sweep the problem is solved
+    outright for the coefficients that aren't zero; once their signs and the others' zeros hold, that is the optimum.
     """
     n = stats.n
     mx, my, sxx, sxy, _ = stats.centered()
@@ -211,9 +212,27 @@ def elastic_net(stats: GramStats, alpha: float, l1_ratio: float = 1.0,
                 max_delta = max(max_delta, abs(d) * diag[j])
         if max_delta <= tol * scale:
             break
+        on = np.flatnonzero(w)
+        if len(on) and (exact := _settled(a, c, on, np.sign(w[on]), l1, l2, tol * scale)) is not None:
+            w = exact
+            break
     return w, float(my - mx @ w)
 
 
+def _settled(a: np.ndarray, c: np.ndarray, on: np.ndarray, signs: np.ndarray, l1: float, l2: float, slack: float) -> np.ndarray | None:
+    """The optimum, if exactly the coefficients ``on`` are non-zero with these signs; None if they aren't."""
+    try:
+        found = np.linalg.solve(a[np.ix_(on, on)] + l2 * np.eye(len(on)), c[on] - l1 * signs)
+    except np.linalg.LinAlgError:
+        return None
+    w = np.zeros(len(c))
+    w[on] = found
+    rest = c - a @ w - l2 * w
+    # The first test also rejects solutions of nearly singular systems.
+    exact = np.abs(rest[on] - l1 * signs).max() <= slack and (np.sign(found) == signs).all()
+    return w if exact and np.abs(np.delete(rest, on)).max(initial=0.0) <= l1 + slack else None
+
+
 def alpha_max(stats: GramStats, l1_ratio: float = 1.0) -> float:
     """Smallest penalty giving all-zero coefficients: max |x'(y - ybar)| / (n * rho)."""
     _, _, _, sxy, _ = stats.centered()

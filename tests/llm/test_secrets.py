@@ -2,7 +2,7 @@
 
 import random
 
-from hedonic.llm.secrets import MASK, find_candidates, mask_secrets, scan_secrets
+from hedonic.llm.secrets import MASK, find_candidates, label_findings, mask_secrets, scan_secrets, with_features
 
 
 def made_up(rng, kind):
@@ -64,3 +64,26 @@ def test_short_values_are_masked_only_where_they_are_given(spark):
     for r in found:
         text = text.replace(r.place, r.cover)
     assert text == f"a cat sat; pwd={MASK} and password='{MASK}' for 7 cats"
+
+
+def test_forest_finds_credentials_that_no_text_names(spark):
+    # All credentials here are made up for this test.
+    rng = random.Random(5)
+    rows, unnamed = [], set()
+    for i in range(300):
+        value = made_up(rng, "mixed")
+        if i % 10:
+            rows += [(2 * i, f'see token = "{value}" here'), (2 * i + 1, f"they sent {value} by mail")]
+        else:  # held out: clear cases say nothing about this value
+            rows.append((2 * i + 1, f"they sent {value} by mail"))
+            unnamed.add(value)
+        rows.append((10_000 + i, f'they sent {"".join(rng.choices("0123456789", k=16))} by mail or the example-template-file-{i}-version2'))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = label_findings(with_features(find_candidates(docs))).toPandas()
+    assert labels[labels.candidate.isin(unnamed)].label.isna().all()
+    found = scan_secrets(docs).toPandas()
+    assert found[found.candidate.isin(unnamed)].is_secret.mean() > 0.9
+    assert not found[found.doc_id >= 10_000].is_secret.any()
+    masked = {r.doc_id: r.text for r in mask_secrets(docs).collect()}
+    for r in found.itertuples():
+        assert (r.candidate in masked[r.doc_id]) != r.is_secret

@@ -32,7 +32,8 @@ class Node:
 
     @property
     def is_leaf(self) -> bool:
-        return self.feature is None or self.left is None
+        """A node whose split is incomplete sends no row on: it counts as a leaf, with its own value."""
+        return None in (self.feature, self.threshold, self.left, self.right)
 
 
 @dataclass

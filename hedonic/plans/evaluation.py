@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import utc_month
 from ..functions.metrics import regression_metrics as _metrics
-from .common import fit_linear
+from .common import clean_split, fit_linear
 
 N_BINS = 20
 Z_LIMIT = 3.0
@@ -34,9 +34,9 @@ def metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The constant predictor answering the training mean price."""
-    fit = fit_linear(spark, data_dir)
-    train_mean = fit.data.where(~F.col("is_test")).agg(F.avg(F.col("price").cast("double"))).first()[0]
-    test = (fit.data.where(F.col("is_test"))
+    data = clean_split(spark, data_dir)
+    train_mean = data.where(~F.col("is_test")).agg(F.avg(F.col("price").cast("double"))).first()[0]
+    test = (data.where(F.col("is_test"))
             .select(F.col("price").cast("double").alias("label"), F.lit(train_mean).alias("prediction")))
     return _metrics(test).select(F.lit(train_mean).alias("train_mean"),
                                  F.col("n").cast("bigint").alias("n_test"), "mae", "rmse", "r2")

@@ -23,6 +23,8 @@ from ..operators.linear import LinearModel
 from ..operators.updates import UPDATE_FIELDS, apply_changes, change_summary, distinct_changes, split_known
 from ..sources import listing_files as lf
 
+#: Stands for a batch after all others.
+AFTER_LAST = 1 << 30
 LATE_AFTER_MICROS = 7 * 24 * 3600 * 1_000_000
 
 
@@ -52,18 +54,22 @@ def write_version(df: DataFrame, root: str, epoch: int) -> None:
 
 
 def latest_version(spark: SparkSession, root: str, initial: DataFrame | None = None) -> DataFrame | None:
-    return read_version(spark, root, 1 << 30, initial)
+    return read_version(spark, root, AFTER_LAST, initial)
 
 
 def epoch_output(df: DataFrame, root: str, epoch: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/epoch={epoch}")
 
 
-def read_epochs(spark: SparkSession, root: str, schema: str) -> DataFrame:
+def read_epochs(spark: SparkSession, root: str, schema: str, before: int | None = None) -> DataFrame:
+    """The outputs of all batches, or of those before a given one."""
     try:
-        return spark.read.parquet(root).drop("epoch")
+        rows = spark.read.parquet(root)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        rows = spark.createDataFrame([], schema)
+    if before is not None:
+        rows = rows.where(F.col("epoch") < before)
+    return rows.drop("epoch")
 
 
 def start(source: DataFrame, fn: Callable[[DataFrame, int], None], checkpoint: str, available_now: bool = True):
@@ -89,7 +95,10 @@ def score_requests_stream(source: DataFrame, towns: DataFrame, prep: Preparation
 # ----- agency CSV lines -----
 
 def ingest_listing_stream(source: DataFrame, out: str, checkpoint: str, available_now: bool = True):
-    """Parse lines as they arrive; header lines and seen file names are kept as state."""
+    """Parse lines as they arrive; header lines and seen file names are kept as state.
+
+    Lines that arrive before their file's header wait for it; finish_ingest() rejects those that still wait at the end.
+    """
     def batch(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
         prev = read_version(spark, f"{out}/headers", epoch, None)
@@ -101,7 +110,11 @@ def ingest_listing_stream(source: DataFrame, out: str, checkpoint: str, availabl
         kept = heads.withColumn("__r", F.row_number().over(w)).where("__r <= 2").drop("__r")
         write_version(kept, f"{out}/headers", epoch)
         kept = spark.read.parquet(f"{out}/headers/v={epoch}")
-        parsed = lf.parse_body(df, lf.copy_bounds(kept))
+        waiting = read_version(spark, f"{out}/waiting", epoch, None)
+        lines = df.where(F.col("line_no") > 1)
+        lines = lines if waiting is None else waiting.unionByName(lines)
+        write_version(lines.join(kept, "file_name", "left_anti"), f"{out}/waiting", epoch)
+        parsed = lf.parse_body(lines, lf.copy_bounds(kept))
         parsed.write.mode("overwrite").parquet(f"{out}/parsed/epoch={epoch}")
         parsed = spark.read.parquet(f"{out}/parsed/epoch={epoch}")
         epoch_output(lf.accepted(parsed), f"{out}/listings", epoch)
@@ -110,6 +123,14 @@ def ingest_listing_stream(source: DataFrame, out: str, checkpoint: str, availabl
     return start(source, batch, checkpoint, available_now)
 
 
+def finish_ingest(spark: SparkSession, out: str) -> None:
+    """After the last batch, quarantine the lines whose header never came, as the batch ingest does."""
+    waiting = latest_version(spark, f"{out}/waiting")
+    if waiting is not None:
+        no_headers = lf.copy_bounds(waiting.where("line_no = 1").select("file_name", "line_id", "line"))
+        epoch_output(lf.rejected(lf.parse_body(waiting, no_headers, how="left")), f"{out}/quarantine", AFTER_LAST)
+
+
 # ----- change feed -----
 
 def summary_aggs() -> list:
@@ -120,29 +141,29 @@ def summary_aggs() -> list:
 
 def apply_updates_stream(source: DataFrame, base: DataFrame, towns: DataFrame, out: str, checkpoint: str,
                          available_now: bool = True):
-    """Merge each micro-batch of changes into per-listing change state.
+    """Merge each micro-batch of changes into the listings table, by way of per-listing change state.
 
     The state keeps, per listing and field, the (changed_at, update_id, value)
     of the latest change: merging is a max, so redelivered and late changes
-    are harmless and the order of arrival does not matter.
+    are harmless and the order of arrival does not matter.  Changes of unknown
+    listings are written once, however often they are delivered.
     """
     def batch(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
         known, unknown = split_known(distinct_changes(df), base)
-        epoch_output(unknown, f"{out}/unknown_updates", epoch)
+        written = read_epochs(spark, f"{out}/unknown_updates", "update_id long, epoch int", before=epoch)
+        epoch_output(unknown.join(written, "update_id", "left_anti"), f"{out}/unknown_updates", epoch)
         summary = change_summary(known, towns)
         prev = read_version(spark, f"{out}/state", epoch, None)
         merged = summary if prev is None else prev.unionByName(summary).groupBy("dwelling_id").agg(*summary_aggs())
         write_version(merged, f"{out}/state", epoch)
+        write_version(apply_changes(base, spark.read.parquet(f"{out}/state/v={epoch}")), f"{out}/listings", epoch)
 
     return start(source, batch, checkpoint, available_now)
 
 
 def current_listings(spark: SparkSession, base: DataFrame, out: str) -> DataFrame:
-    state = latest_version(spark, f"{out}/state")
-    if state is None:
-        return base.withColumn("last_changed_at", F.lit(None).cast("timestamp"))
-    return apply_changes(base, state)
+    return latest_version(spark, f"{out}/listings", base.withColumn("last_changed_at", F.lit(None).cast("timestamp")))
 
 
 # ----- weekly price index -----
@@ -158,7 +179,9 @@ def price_index_stream(source: DataFrame, towns: DataFrame, out: str, checkpoint
     """
     def batch(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
-        digest = F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+        # JSON cuts times down to milliseconds, which would make rows equal that aren't.
+        cells = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
+        digest = F.sha2(F.to_json(F.struct(*cells)), 256)
         rows = df.withColumn("__digest", digest).dropDuplicates(["__digest"])
         seen = read_version(spark, f"{out}/seen", epoch, None)
         if seen is not None:

@@ -33,9 +33,11 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     ``messages`` has tree, node, parent and score; a node whose parent is null or missing is a root.  A way's score is the
     sum of its messages' scores; ties go to the longer way, then to the smaller leaf.  Returns (tree, branch from 1, node,
     place: 0 at the root).  Messages that reply to each other in a circle belong to no
-    way, and those without a tree or node are left out.
+    way, and those without a tree or node are left out.  A message that is listed more than once counts once, with its
+    smallest parent.
     """
-    rows = messages.select("tree", "node", "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score"))
+    first = F.min(F.struct(F.col("parent").isNull().alias("root"), "parent", F.coalesce("score", F.lit(0.0)).cast("double").alias("score")))
+    rows = messages.groupBy("tree", "node").agg(first.alias("first")).select("tree", "node", "first.parent", "first.score")
     names = rows.select("tree", F.col("node").alias("parent")).distinct().withColumn("known", F.lit(True))
     step = saved(rows.join(names, ["tree", "parent"], "left")
                  .select("tree", "node", F.when(F.col("known"), F.col("parent")).alias("up"), "score", F.lit(1).alias("steps")), "replies")
@@ -65,10 +67,12 @@ def format_paths(paths: DataFrame, messages: DataFrame) -> DataFrame:
     """One text per way of ``paths``, from the role and text of its ``messages``.
 
     Each turn is ``<s>role``, a line break, the text and ``</s>``.  Returns tree, branch, formatted, and segments: the same
-    text in parts, with ``learned`` true for those that a model is trained on, the texts of LEARNED turns.
+    text in parts, with ``learned`` true for those that a model is trained on, the texts of LEARNED turns.  Of a message
+    that is listed more than once, the smallest role and text count.
     """
-    turn = F.struct("place", F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    turns = (paths.join(messages.select("tree", "node", "role", "text"), ["tree", "node"])
+    said = F.min(F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text")))
+    turn = F.struct("place", "said.role", "said.text")
+    turns = (paths.join(messages.groupBy("tree", "node").agg(said.alias("said")), ["tree", "node"])
              .groupBy("tree", "branch").agg(F.sort_array(F.collect_list(turn)).alias("turns")))
 
     def part(text: Column, learned: Column) -> Column:
@@ -107,7 +111,8 @@ def linear_replies(conversations: DataFrame, id_col: str = "conv_id", turn_col:
 def format_conversations(conversations: DataFrame) -> DataFrame:
     """Format ``conversations`` (conv_id, turn, role, text), read them back and describe each.
 
-    Returns conv_id, n_turns, turns_sha256, loss_chars, loss_sha256 and formatted_chars.
+    Returns conv_id, n_turns, turns_sha256, loss_chars, loss_sha256 and formatted_chars.  Rows without a conv_id belong to
+    no conversation and are left out.
     """
     messages = saved(linear_replies(conversations), "messages")
     texts = format_paths(best_paths(messages), messages).select(

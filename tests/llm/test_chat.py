@@ -3,7 +3,7 @@
 import hashlib
 import random
 
-from hedonic.llm.chat import best_paths, format_conversations
+from hedonic.llm.chat import best_paths, format_conversations, format_paths
 
 
 def test_best_paths_equal_a_plain_walk(spark):
@@ -43,3 +43,12 @@ def test_round_trip(spark):
         assert (got[i].loss_chars, got[i].loss_sha256) == (len(learned), hashlib.sha256(learned.encode()).hexdigest())
         assert got[i].formatted_chars > len(lines)
     assert format_conversations(df.limit(0)).count() == 0
+
+
+def test_repeated_messages_count_once(spark):
+    # Chat turns made up for this test.
+    rows = [(1, n, n - 1 if n else None, 1.0, "user" if n % 2 == 0 else "assistant", f"text {n}") for n in range(6)]
+    messages = spark.createDataFrame(rows + rows, "tree long, node long, parent long, score double, role string, text string")
+    paths = best_paths(messages)
+    assert sorted((r.node, r.place) for r in paths.collect()) == [(n, n) for n in range(6)]
+    assert [r.formatted.count("</s>") for r in format_paths(paths, messages).collect()] == [6]

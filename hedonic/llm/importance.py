@@ -27,44 +27,80 @@ KINDS = np.array([0 if b <= 32 else 1 if b > 127 or chr(b).isalnum() else 2 for
 POWERS = np.cumprod(np.full(256, 0x9E3779B97F4A7C15, np.uint64))
 
 
-def _tokens(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of every run of letters and digits, and of every run of other signs."""
+def _runs(data: np.ndarray, place: int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """Start and sum of every run of letters and digits, and of every run of other signs.
+
+    ``place`` is the number of bytes that the first run already has, if it goes on from an earlier part.
+    """
     kinds = KINDS[data]
     edges = np.flatnonzero(np.diff(kinds, prepend=0, append=0))
     starts = edges[:-1][kinds[edges[:-1]] > 0] if len(edges) else edges
     if not len(starts):
         return starts, np.empty(0, np.uint64)
-    place = np.arange(len(data)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
-    values = np.where(kinds > 0, data, 0) * POWERS[place & 255]
-    hashes = np.add.reduceat(values, starts)
-    return starts, (hashes ^ (hashes >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
+    places = np.arange(len(data)) - np.repeat(np.r_[0, starts], np.diff(np.r_[0, starts, len(data)]))
+    places[:starts[1] if len(starts) > 1 else None] += place
+    return starts, np.add.reduceat(np.where(kinds > 0, data, 0) * POWERS[places & 255], starts)
 
 
-def ngram_buckets(texts: list[bytes]):
-    """Yield (indexes of texts, buckets) of all their words and pairs of neighbouring words, a bounded part at a time.
+def _hashes(sums: np.ndarray) -> np.ndarray:
+    return (sums ^ (sums >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
 
-    Texts over PART bytes are hashed in several parts; the pair across such a cut is left out.
-    """
+
+def _pairs(hashes: np.ndarray) -> np.ndarray:
+    """Hashes of neighbouring words; all repeats of the word before are one n-gram, whatever the word."""
+    same = hashes[:-1] == hashes[1:]
+    return np.where(same, 1, hashes[:-1] * np.uint64(3) + hashes[1:]) * np.uint64(0x94D049BB133111EB)
+
+
+def _buckets(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(49)).astype(np.int64)
+
+
+def _long_text_buckets(text: bytes):
+    """Yield the buckets of one text in parts; the last word of a part, finished or not, is carried into the next."""
+    before, begun, place, kind = np.empty(0, np.uint64), np.empty(0, np.uint64), 0, 0
+    for at in range(0, len(text) + 1, PART):
+        data = np.frombuffer(text[at:at + PART] + (b" " if at + PART > len(text) else b""), np.uint8)
+        goes_on = place > 0 and KINDS[data[0]] == kind
+        starts, sums = _runs(data, place if goes_on else 0)
+        if goes_on:
+            sums[:1] += begun
+        else:
+            sums = np.r_[begun, sums]
+        kind = KINDS[data[-1]]
+        if kind:
+            place = len(data) - starts[-1] + (place if goes_on and len(starts) == 1 else 0)
+            sums, begun = sums[:-1], sums[-1:]
+        else:
+            place, begun = 0, begun[:0]
+        words = _hashes(sums)
+        known = np.r_[before, words]
+        yield _buckets(np.r_[words, _pairs(known)])
+        before = known[-1:]
+
+
+def ngram_buckets(texts: list[bytes]):
+    """Yield (indexes of texts, buckets) of all their words and pairs of neighbouring words, a bounded part at a time."""
     def hashed(parts, owners):
-        data = np.frombuffer(b" ".join(parts), np.uint8)
-        starts, hashes = _tokens(data)
-        ends = np.cumsum([len(p) + 1 for p in parts])
-        owner = np.searchsorted(ends, starts, side="right")
+        starts, sums = _runs(np.frombuffer(b" ".join(parts), np.uint8))
+        hashes = _hashes(sums)
+        owner = np.searchsorted(np.cumsum([len(p) + 1 for p in parts]), starts, side="right")
         near = owner[1:] == owner[:-1]
-        same = hashes[:-1] == hashes[1:]  # all repeats of the word before are one n-gram, whatever the word
-        pairs = np.where(same, 1, hashes[:-1] * np.uint64(3) + hashes[1:])[near] * np.uint64(0x94D049BB133111EB)
-        index = np.asarray(owners)
-        return index[np.r_[owner, owner[1:][near]]], (np.r_[hashes, pairs] >> np.uint64(49)).astype(np.int64)
+        return np.asarray(owners)[np.r_[owner, owner[1:][near]]], _buckets(np.r_[hashes, _pairs(hashes)[near]])
 
     parts, owners, size = [], [], 0
     for i, text in enumerate(texts):
-        while text:
-            cut = len(text) if len(text) <= PART else text.rfind(b" ", 1, PART) + 1 or PART
-            part, text = text[:cut], text[cut:]
-            if size + len(part) > PART and parts:
-                yield hashed(parts, owners)
-                parts, owners, size = [], [], 0
-            parts, owners, size = parts + [part], owners + [i], size + len(part)
+        if len(text) > PART:
+            for buckets in _long_text_buckets(text):
+                yield np.full(len(buckets), i), buckets
+            continue
+        if size + len(text) > PART and parts:
+            yield hashed(parts, owners)
+            parts, owners, size = [], [], 0
+        if text:
+            parts.append(text)
+            owners.append(i)
+            size += len(text)
     if parts:
         yield hashed(parts, owners)
 

@@ -2,10 +2,12 @@
 
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from hedonic.llm import importance
 from hedonic.llm.importance import PART, importance_sample, keep_sampled, kth_largest, ngram_buckets
 
 
@@ -49,6 +51,15 @@ def test_ngrams_do_not_depend_on_neighbouring_texts():
     assert len([o for o, _ in alone if o == 0]) == 5 + 4
 
 
+@pytest.mark.parametrize("part", [1, 2, 7, 64])
+def test_long_texts_have_the_same_ngrams_as_in_one_piece(monkeypatch, part):
+    rng = random.Random(part)
+    texts = ["".join(rng.choices("ab  ,;\té", k=rng.randrange(1, 300))).encode() for _ in range(60)] + [b"x" * 700 + b" y", b"  ", b"ab"]
+    whole = Counter((int(o), int(b)) for owners, buckets in ngram_buckets(texts) for o, b in zip(owners, buckets))
+    monkeypatch.setattr(importance, "PART", part)
+    assert Counter((int(o), int(b)) for owners, buckets in ngram_buckets(texts) for o, b in zip(owners, buckets)) == whole
+
+
 @pytest.mark.parametrize("k", [1, 37, 4_000, 5_000])
 def test_kth_largest_is_exact(spark, k):
     values = [(i * 7919 % 5003) / 7 for i in range(5_000)]

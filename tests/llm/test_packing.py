@@ -1,11 +1,11 @@
-"""Packed sequences against the reference tokenizer: every id once, no padding, no gaps."""
+"""Packed sequences against another tokenizer: every id once, little padding, few cuts."""
 
 import os
 
 import numpy as np
 from tokenizers import Tokenizer
 
-from hedonic.llm.packing import lengths, pack
+from hedonic.llm.packing import Sequences, pack
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 
@@ -28,10 +28,42 @@ def test_every_id_lies_in_one_piece(spark):
     assert out.doc_id.isna().sum() >= 1
     for _, sequence in out.sort_values("offset").groupby("sequence_id"):
         assert sequence.offset.tolist() == [0, *np.cumsum(sequence.length)[:-1]]
-        assert (total := sequence.length.sum()) <= 1024 and total & (total - 1) == 0
+        assert (total := sequence.length.sum()) <= 1024 and (total > 1024 - 16 or total & (total - 1) == 0)
     assert pack(docs.limit(0), FOLDER).count() == 0
 
 
-def test_lengths_add_up():
-    for total in (1, 7, 1023, 1024, 1025, 5000):
-        assert sum(lengths(total, 1024)) == total
+def packed(sizes, capacity=1024):
+    sequences = Sequences(0, capacity)
+    for doc, size in enumerate(sizes):
+        sequences.add(doc, np.arange(size, dtype="<u4"))
+    sequences.finish()
+    found = {}
+    for doc, start, data, total, number, offset in sequences.done:
+        found.setdefault(doc, []).append((start, np.frombuffer(data, "<u4")))
+        assert total == sizes[doc]
+    for doc, size in enumerate(sizes):
+        assert np.array_equal(np.concatenate([ids for _, ids in sorted(found[doc], key=lambda p: p[0])]), np.arange(size))
+    return sequences.done, found
+
+
+def test_short_texts_stay_whole_and_little_is_padded():
+    rng = np.random.default_rng(1)
+    sizes = np.minimum(rng.lognormal(6, 1, 4_000).astype(int) + 1, 30_000).tolist()
+    done, found = packed(sizes)
+    short = [doc for doc, size in enumerate(sizes) if size < 1024]
+    assert np.mean([len(found[doc]) == 1 for doc in short]) > 0.9
+    used = {}
+    for _, _, data, _, number, _ in done:
+        used[number] = used.get(number, 0) + len(data) // 4
+    padding = sum(1024 - n for n in used.values() if n & (n - 1))
+    assert padding < 0.01 * sum(sizes)
+    assert sum(n < 1000 for n in used.values()) <= 10
+
+
+def test_any_sizes_are_packed_whole():
+    rng = np.random.default_rng(2)
+    for capacity in (1, 2, 64, 1024):
+        for high in (2, 20, 600, 5_000):
+            packed(rng.integers(1, high, 200).tolist(), capacity)
+    packed([1] * 3_000)
+    packed([513] * 500)

@@ -11,6 +11,7 @@ from ..session import scratch_path
 from . import (exact_dedup, filter_audit, grid_join, importance, packing, ranked_search, secrets, simhash, top_k, url_filter,
                warc, word_bpe)
 from .graph import saved
+from .skew import join_groups
 
 #: Rules for page addresses as (verdict, host, path).
 URL_RULES = [("allow", "org", "/"), ("block", "example.org", "/es/"), ("block", "example.org", "/en/1"),
@@ -75,10 +76,12 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     found = saved(warc.read_archives(files).select(
         "record_id", "record_type", "refers_to", "payload_digest", F.octet_length("payload").cast("long").alias("payload_bytes"),
         F.sha1("payload").alias("sha1")), "archive-records")
-    full = found.where("record_type = 'response'").select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"))
+    copies = found.where("refers_to is not null").groupBy("refers_to").agg(F.count("*").alias("copies"))
+    full = found.select(F.col("record_id").alias("refers_to"), F.col("payload_bytes").alias("full_bytes"))
+    described = join_groups(found, saved(copies.join(full, "refers_to"), "archive-copies"), "refers_to", "copies")
     page = [F.substring_index(c, ":", -1).cast("long").alias(a) for c, a in (("record_id", "page_id"), ("refers_to", "refers_to"))]
     digest = F.when(F.col("record_type") == "response", F.col("sha1")).otherwise(F.col("payload_digest"))
-    return found.join(full, "refers_to", "left").select(
+    return described.select(
         page[0], F.coalesce("full_bytes", "payload_bytes").alias("payload_bytes"), digest.alias("payload_digest"), "record_type", page[1])
 
 

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import shuffle_partitions
+from .graph import saved
+from .skew import join_groups
 
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1."
@@ -32,7 +34,7 @@ RECORDS = "record_id string, record_type string, uri string, refers_to string, p
 def _record(row, date: str) -> bytes:
     """One gzip member; a revisit has only the HTTP header."""
     revisit = row.refers_to is not None
-    payload = b"" if revisit else row.payload
+    payload = b"" if revisit else row.payload or b""
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     uri = (row.uri or "").replace("\r", "%0D").replace("\n", "%0A")
     header = {"WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": f"<{row.record_id}>", "WARC-Date": date,
@@ -47,7 +49,7 @@ def _record(row, date: str) -> bytes:
 def write_archives(records: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write ``records`` (record_id, uri, refers_to, payload_digest, payload) below ``folder``.
 
-    Rows with ``refers_to`` become revisit records, others responses.  Returns the files as (path, bytes).  Each attempt
+    Rows with ``refers_to`` become revisit records, others responses; a null payload is an empty one.  Returns the files as (path, bytes).  Each attempt
     of a task writes files of its own, so only those returned count; evaluate the result once, for example by storing it.
     ``folder`` must be a URI or path that all executors reach.
     """
@@ -169,8 +171,9 @@ def with_revisits(pages: DataFrame, id_col: str = "page_id", text_col: str = "ht
     is an empty payload; rows without an id refer to nothing.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
-    long = pages.where(F.octet_length(text) >= min_bytes).select(F.col(id_col).alias("_id"), F.sha1(text.cast("binary")).alias("_digest"))
-    kept = long.groupBy("_digest").agg(F.max("_id").alias("refers_to"), F.count("*").alias("_copies")).where("_copies > 1")
-    revisits = long.join(kept, "_digest").where("_id <> refers_to").select("_id", "refers_to")
+    long = saved(pages.where(F.octet_length(text) >= min_bytes).select(F.col(id_col).alias("id"), F.sha1(text.cast("binary")).alias("digest")), "page-digests")
+    kept = saved(long.groupBy("digest").agg(F.max("id").alias("first_id"), F.count("*").alias("copies")).where("copies > 1"), "page-copies")
+    revisits = saved(join_groups(long, kept, "digest", "copies").where("id <> first_id").select("id", "first_id"), "page-revisits")
     rows = pages.withColumns({"payload": text.cast("binary"), "payload_digest": F.sha1(text.cast("binary"))}).drop("refers_to")
-    return rows.join(revisits, F.col(id_col) == F.col("_id"), "left").drop("_id")
+    kept_columns = [rows[c] for c in rows.columns]
+    return rows.join(revisits, rows[id_col] == revisits["id"], "left").select(*kept_columns, revisits["first_id"].alias("refers_to"))

@@ -1,10 +1,12 @@
 """Round trip of archives, read in ranges of any size."""
 
 import gzip
+import hashlib
 import io
 
 import pytest
 
+from hedonic.llm.jobs import archived_pages
 from hedonic.llm.warc import _record, list_archives, read_archives, records_in, with_revisits, write_archives
 
 
@@ -43,3 +45,23 @@ def test_round_trip_with_revisits(spark, tmp_path):
         assert record.record_type == ("revisit" if page in (1, 2) else "response")
         assert bytes(record.payload).decode() == ("" if page in (1, 2) else html or "")
     assert with_revisits(pages.limit(0)).count() == 0
+
+
+def test_archived_pages_of_a_table_with_a_large_group_of_copies(spark, tmp_path):
+    # Pages made up for this test; the copies are half of all rows.
+    rows = [(i, "http://a", "copy é " * 200) for i in range(60)] + [(100 + i, None, f"page {i} " * (i * 4)) for i in range(60)] + [(900, None, None)]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = {r.page_id: r for r in archived_pages(spark, str(tmp_path)).collect()}
+    assert len(found) == len(rows)
+    for page, _, html in rows:
+        data = (html or "").encode()
+        record = found[page]
+        assert (record.payload_bytes, record.payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
+        assert (record.record_type, record.refers_to) == (("revisit", 59) if page < 59 else ("response", None))
+
+
+def test_columns_with_clashing_names_are_kept(spark):
+    pages = spark.createDataFrame([(1, "x" * 1000, 7, 8, "a"), (2, "x" * 1000, 7, 8, "b")], "page_id long, html string, _id int, id int, digest string")
+    found = {r.page_id: r for r in with_revisits(pages).collect()}
+    assert (found[1].refers_to, found[1]._id, found[1].id, found[1].digest) == (2, 7, 8, "a")
+    assert found[2].refers_to is None

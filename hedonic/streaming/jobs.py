@@ -168,6 +168,20 @@ def current_listings(spark: SparkSession, base: DataFrame, out: str) -> DataFram
 
 # ----- weekly price index -----
 
+def listed_before(rows: DataFrame) -> DataFrame:
+    """For each ingested_at, the largest listed_at in microseconds of rows ingested before it (__before; null if none).
+
+    Runs within each minute; only one row per minute passes through a single task.
+    """
+    minute = F.floor(F.unix_micros("ingested_at") / 60_000_000)
+    moments = rows.groupBy("ingested_at").agg(F.max(F.unix_micros("listed_at")).alias("__top")).withColumn("__minute", minute)
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    minutes = moments.groupBy("__minute").agg(F.max("__top").alias("__top"))
+    minutes = minutes.select("__minute", F.max("__top").over(earlier.orderBy("__minute")).alias("__past"))
+    within = F.max("__top").over(earlier.partitionBy("__minute").orderBy("ingested_at"))
+    return moments.withColumn("__within", within).join(minutes, "__minute").select("ingested_at", F.greatest("__within", "__past").alias("__before"))
+
+
 def price_index_stream(source: DataFrame, towns: DataFrame, out: str, checkpoint: str,
                        available_now: bool = True):
     """Weekly (Monday, UTC) mean asking price per town; rows more than a week behind are dropped.
@@ -188,13 +202,8 @@ def price_index_stream(source: DataFrame, towns: DataFrame, out: str, checkpoint
             rows = rows.join(seen, "__digest", "left_anti")
         marks = read_version(spark, f"{out}/watermark", epoch, None)
         carried = marks.first()["max_listed"] if marks is not None else None
-        ts = F.unix_micros("ingested_at")
-        # Micro-batch rows in arrival order; bounded by the trigger size.
-        w = Window.orderBy(ts).rangeBetween(Window.unboundedPreceding, -1)
-        before = F.max(F.unix_micros("listed_at")).over(w)
-        if carried is not None:
-            before = F.greatest(F.coalesce(before, F.lit(carried)), F.lit(carried))
-        rows = rows.withColumn("__before", before).cache()
+        before = F.greatest("__before", F.lit(carried).cast("long"))
+        rows = rows.join(listed_before(rows), "ingested_at", "left").withColumn("__before", before).cache()
         late = F.col("__before").isNotNull() & (F.unix_micros("listed_at") < F.col("__before") - LATE_AFTER_MICROS)
         epoch_output(rows.where(late).drop("__before", "__digest"), f"{out}/late", epoch)
         kept = rows.where(~late & F.col("price").isNotNull() & (F.col("price") > 0))

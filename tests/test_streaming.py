@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+import random
+from datetime import datetime, timedelta, timezone
 
 from hedonic.streaming import jobs
 
@@ -48,3 +49,13 @@ def test_rows_a_microsecond_apart_are_no_repeats(spark, tmp_path):
     deliver(spark, [rows, rows[:1]], "dwelling_id long, listed_at timestamp, ingested_at timestamp, city string, price long", tmp_path,
             lambda s: jobs.price_index_stream(s, towns, f"{tmp_path}/out", f"{tmp_path}/progress"))
     assert [(r.city, r.n, r.mean_price) for r in jobs.price_index(spark, f"{tmp_path}/out").collect()] == [("Aix", 2, 100.0)]
+
+
+def test_largest_listing_time_before_each_arrival(spark):
+    rng = random.Random(5)
+    rows = [(DAY + timedelta(seconds=rng.randrange(400)), DAY + timedelta(hours=rng.randrange(900))) for _ in range(300)]
+    found = jobs.listed_before(spark.createDataFrame(rows, "ingested_at timestamp, listed_at timestamp").repartition(3)).collect()
+    assert len(found) == len({at for at, _ in rows})
+    for r in found:
+        past = [listed for at, listed in rows if at < r.ingested_at]
+        assert r["__before"] == (round(max(past).replace(tzinfo=timezone.utc).timestamp() * 1e6) if past else None)

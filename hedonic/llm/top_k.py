@@ -18,8 +18,8 @@ from .vectors import matrix, unpacked
 
 #: Vectors in one tree, children of a node and vectors in a leaf at most.
 TREE, FAN_OUT, LEAF = 4096, 32, 256
-#: Groups of queries whose k-th scores a task remembers from one data tree to the next.
-REMEMBERED = 32
+#: Data trees, and groups of queries, that a task holds at most on average.
+HELD = 64
 
 
 class CoverTree:
@@ -137,28 +137,33 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "v
         return saved(packed.select(F.monotonically_increasing_id().alias(name), F.struct("ids", "vectors").alias(f"{name}_rows")), name)
 
     data, asked = grouped(usable(vectors), "tree"), grouped(wanted, "asked")
-    slots = max(1, data.count())  # every group of queries goes to every slot once, and each tree lies in one of them
-    work = (data.withColumn("slot", F.pmod(F.xxhash64("tree"), F.lit(slots)))
-            .join(asked.withColumn("slot", F.explode(F.expr(f"sequence(0L, {slots - 1}L)"))), "slot"))
-
-    def run(batches):
-        known, tree, built = {}, None, {}
-        for batch in batches:
-            for row in batch.itertuples(index=False):
-                if row.tree != tree:
-                    tree, right = row.tree, CoverTree(unpacked(row.tree_rows["vectors"], dim))
-                    right_ids = np.frombuffer(row.tree_rows["ids"], "<i8")
-                if row.asked not in built:
-                    if len(built) == REMEMBERED:
-                        built, known = {}, {}
-                    built[row.asked] = CoverTree(unpacked(row.asked_rows["vectors"], dim))
-                ids = np.frombuffer(row.asked_rows["ids"], "<i8")
-                least = known.get(row.asked, np.full(len(ids), -np.inf))
-                scores, names = search(built[row.asked], ids, right, right_ids, k, least)
-                known[row.asked] = np.maximum(least, scores[:, -1])
-                at, place = np.nonzero(np.isfinite(scores))
-                yield pd.DataFrame({"query_id": ids[at], "id": names[at, place], "score": scores[at, place].astype(np.int64)})
+    # Each task searches the trees of one slot for the queries of one band.  All of this is dealt out by shuffles: either
+    # side can be too large to be sent to every task.
+    trees, cores = max(1, data.count()), vectors.sparkSession.sparkContext.defaultParallelism
+    slots, bands = max(ceil(trees / HELD), min(trees, 2 * cores)), max(1, ceil(asked.count() / HELD))
+
+    def dealt(groups: DataFrame, name: str, own: str, n_own: int, other: str, n_other: int):
+        """Each group in one slot or band of its own side, once for all of the other side."""
+        return (groups.select(f"{name}_rows.*", F.pmod(F.xxhash64(name), F.lit(n_own).cast("long")).alias(own),
+                              F.explode(F.expr(f"sequence(0L, {n_other - 1}L)")).alias(other))
+                .repartition(slots * bands, "slot", "band").groupBy("slot", "band"))
+
+    def run(held: pd.DataFrame, wanted: pd.DataFrame) -> pd.DataFrame:
+        asked = [(np.frombuffer(row.ids, "<i8"), CoverTree(unpacked(row.vectors, dim))) for row in wanted.itertuples()]
+        best = [(np.full((len(ids), k), -np.inf), np.full((len(ids), k), np.iinfo(np.int64).max)) for ids, _ in asked]
+        for row in held.itertuples():
+            tree, tree_ids = CoverTree(unpacked(row.vectors, dim)), np.frombuffer(row.ids, "<i8")
+            for i, (ids, queries) in enumerate(asked):
+                found = search(queries, ids, tree, tree_ids, k, best[i][0][:, -1])
+                scores, names = (np.hstack(pair) for pair in zip(best[i], found))
+                order = np.lexsort((names, -scores), axis=-1)[:, :k]
+                best[i] = np.take_along_axis(scores, order, 1), np.take_along_axis(names, order, 1)
+        rows = [pd.DataFrame({"query_id": np.repeat(ids, k), "id": names.ravel(), "score": scores.ravel()})
+                for (ids, _), (scores, names) in zip(asked, best)]
+        rows = pd.concat(rows or [pd.DataFrame({"query_id": [], "id": [], "score": []})])
+        return rows[np.isfinite(rows["score"])].astype("int64")
 
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    found = work.mapInPandas(run, "query_id long, id long, score long").withColumn("rank", F.row_number().over(best))
+    found = (dealt(data, "tree", "slot", slots, "band", bands).cogroup(dealt(asked, "asked", "band", bands, "slot", slots))
+             .applyInPandas(run, "query_id long, id long, score long").withColumn("rank", F.row_number().over(best)))
     return found.where(F.col("rank") <= k).select("query_id", "rank", F.col("id").alias(id_col), "score")

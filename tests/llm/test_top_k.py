@@ -31,6 +31,18 @@ def test_matches_brute_force_with_ties_and_odd_rows(spark):
     assert few["rank"].tolist() == [1, 2]
 
 
+def test_vectors_are_never_sent_to_every_task(spark, capsys, monkeypatch):
+    monkeypatch.setattr(top_k, "TREE", 16)
+    monkeypatch.setattr(top_k, "HELD", 2)
+    vectors = np.random.default_rng(2).integers(-9, 9, (300, 4)) / 4
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest(df, df.where("vec_id % 3 = 0"), k=5)
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    got = {q: list(zip(g.vec_id, g.score)) for q, g in found.toPandas().sort_values("rank").groupby("query_id")}
+    assert got == brute_force(list(range(300)), np.floor(vectors * 256), range(0, 300, 3), 5)
+
+
 def test_distant_nodes_are_skipped(monkeypatch):
     rng = np.random.default_rng(1)
     rows = (np.eye(16)[rng.integers(0, 16, 4000)] * 1000 + rng.normal(size=(4000, 16))).round()

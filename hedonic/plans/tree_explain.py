@@ -139,6 +139,14 @@ def interaction_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapley.interaction_matrix(st.test_inputs(), st.models["single"], st.features)
 
 
+def mean_interactions(inter: DataFrame) -> DataFrame:
+    """Mean |interaction| per ordered pair, diagonal 0, from the values of each listing."""
+    # All that is aggregated are numbers, which need no sort of the values.
+    means = inter.groupBy("feature_i", "feature_j").agg(F.avg(F.abs("value")).alias("mean_abs"))
+    diagonal = F.col("feature_i") == F.col("feature_j")
+    return means.withColumn("mean_abs", F.when(diagonal, F.lit(0.0)).otherwise(F.col("mean_abs")))
+
+
 def strongest_pairs(matrix: DataFrame, n: int = TOP_PAIRS) -> DataFrame:
     pairs = matrix.where(F.col("feature_i") < F.col("feature_j"))
     top = pairs.orderBy(F.col("mean_abs").desc(), "feature_i", "feature_j").limit(n)
@@ -157,8 +165,10 @@ def dependence(shap: DataFrame, matrix: DataFrame, features=DEPENDENCE_FEATURES)
     partner = (cand.withColumn("r", F.row_number().over(w)).where("r = 1")
                .select(F.col("feature_i").alias("feature"), F.col("feature_j").alias("partner")))
     own = shap.where(F.col("feature").isin(*features)).select("dwelling_id", "feature", "feature_value", "phi")
-    other = shap.select("dwelling_id", F.col("feature").alias("partner"), F.col("feature_value").alias("partner_value"))
-    return (own.join(F.broadcast(partner), "feature").join(other, ["dwelling_id", "partner"])
+    other = (shap.select("dwelling_id", F.col("feature").alias("partner"), F.col("feature_value").alias("partner_value"))
+             .join(F.broadcast(partner.select("partner")), "partner", "left_semi"))
+    # Both sides have a row per listing, however small their files are: too many for every task to hold.
+    return (own.join(F.broadcast(partner), "feature").join(other.hint("merge"), ["dwelling_id", "partner"])
             .select("dwelling_id", "feature", "feature_value", "phi", "partner", "partner_value"))
 
 
@@ -179,8 +189,7 @@ def explain_tree_model(spark: SparkSession, data_dir: str, out_dir: str | None =
     shapley.shap_interactions(inputs, st.models["single"], st.features).write.mode("overwrite").parquet(
         f"{out_dir}/shap_interactions")
     inter = spark.read.parquet(f"{out_dir}/shap_interactions")
-    matrix = inter.groupBy("feature_i", "feature_j").agg(
-        F.when(F.first("feature_i") == F.first("feature_j"), F.lit(0.0)).otherwise(F.avg(F.abs("value"))).alias("mean_abs"))
+    matrix = mean_interactions(inter)
     matrix.write.mode("overwrite").parquet(f"{out_dir}/interaction_matrix")
     matrix = spark.read.parquet(f"{out_dir}/interaction_matrix")
     strongest_pairs(matrix).write.mode("overwrite").parquet(f"{out_dir}/top_interactions")

@@ -9,6 +9,7 @@ import numpy as np
 
 from hedonic.operators.shapley import compile_paths, interaction_batch, shap_batch
 from hedonic.operators.stored_trees import Node, Tree
+from hedonic.plans.tree_explain import dependence, mean_interactions
 
 
 def random_tree(rng, p, depth, tree_id=1, weight=1.0):
@@ -90,3 +91,25 @@ def test_matches_enumeration():
             assert np.isclose(base, bbase) and np.isclose(pred[r], bpred)
             assert np.isclose(base + phi[r].sum(), pred[r])
             assert np.allclose(inter[r], inter[r].T, atol=1e-8)
+
+
+def _plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def test_mean_interactions_need_no_sort_of_all_values(spark):
+    rows = spark.createDataFrame([(i, a, b, float(v)) for i, sign in ((1, 1), (2, -3))
+                                  for a, b, v in (("a", "a", 5), ("a", "b", sign), ("b", "a", sign), ("b", "b", 7))],
+                                 "dwelling_id long, feature_i string, feature_j string, value double")
+    found = mean_interactions(rows)
+    assert {tuple(r) for r in found.collect()} == {("a", "a", 0.0), ("a", "b", 2.0), ("b", "a", 2.0), ("b", "b", 0.0)}
+    assert "Sort" not in _plan(found)
+
+
+def test_dependence_holds_no_table_of_listings_in_every_task(spark):
+    shap = spark.createDataFrame([(i, f, float(i * x), float(i)) for i in (1, 2) for f, x in (("a", 1), ("b", 10), ("c", 100))],
+                                 "dwelling_id long, feature string, feature_value double, phi double")
+    matrix = spark.createDataFrame([("a", "a", 0.0), ("a", "b", 1.0), ("a", "c", 2.0)], "feature_i string, feature_j string, mean_abs double")
+    found = dependence(shap, matrix, ("a",))
+    assert {tuple(r) for r in found.collect()} == {(1, "a", 1.0, 1.0, "c", 100.0), (2, "a", 2.0, 2.0, "c", 200.0)}
+    assert "SortMergeJoin [dwelling_id" in _plan(found)

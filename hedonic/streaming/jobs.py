@@ -10,6 +10,7 @@ lost and nothing is applied twice.  All paths must be on shared storage.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,6 +22,7 @@ from ..operators.cleaning import clean_features
 from ..operators.features import Preparation
 from ..operators.linear import LinearModel
 from ..operators.updates import UPDATE_FIELDS, apply_changes, change_summary, distinct_changes, split_known
+from ..session import shuffle_partitions
 from ..sources import listing_files as lf
 
 #: Stands for a batch after all others.
@@ -139,6 +141,14 @@ def summary_aggs() -> list:
         F.max("__deleted").alias("__deleted"), F.max("last_changed_at").alias("last_changed_at")]
 
 
+def bucketed_listings(listings: DataFrame, path: str) -> DataFrame:
+    """Store the starting table in buckets of dwelling_id, so that no micro-batch has to shuffle it to merge changes."""
+    spark, n = listings.sparkSession, shuffle_partitions(listings.sparkSession)
+    name = f"listings_{uuid.uuid4().hex}"
+    listings.repartition(n, "dwelling_id").write.bucketBy(n, "dwelling_id").option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def apply_updates_stream(source: DataFrame, base: DataFrame, towns: DataFrame, out: str, checkpoint: str,
                          available_now: bool = True):
     """Merge each micro-batch of changes into the listings table, by way of per-listing change state.
@@ -146,7 +156,8 @@ def apply_updates_stream(source: DataFrame, base: DataFrame, towns: DataFrame, o
     The state keeps, per listing and field, the (changed_at, update_id, value)
     of the latest change: merging is a max, so redelivered and late changes
     are harmless and the order of arrival does not matter.  Changes of unknown
-    listings are written once, however often they are delivered.
+    listings are written once, however often they are delivered.  Every batch
+    joins ``base``: for a large one, use bucketed_listings().
     """
     def batch(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from datetime import datetime, timedelta, timezone
 
+from hedonic.operators.updates import apply_changes
 from hedonic.streaming import jobs
 
 DAY = datetime(2025, 3, 3, 12)
@@ -59,3 +60,17 @@ def test_largest_listing_time_before_each_arrival(spark):
     for r in found:
         past = [listed for at, listed in rows if at < r.ingested_at]
         assert r["__before"] == (round(max(past).replace(tzinfo=timezone.utc).timestamp() * 1e6) if past else None)
+
+
+def test_merging_changes_does_not_shuffle_a_bucketed_table(spark, tmp_path):
+    rows = spark.createDataFrame([(i, 100 * i, 50.0, "Orlenval") for i in range(20)], "dwelling_id long, price long, surface double, city string")
+    base = jobs.bucketed_listings(rows, f"{tmp_path}/base")
+    assert sorted(base.collect()) == sorted(rows.collect())
+    at = "timestamp'2024-05-01'"
+    state = spark.range(5).selectExpr("id as dwelling_id", f"struct({at} as changed_at, id as update_id, 7L as v) as __price",
+                                      "cast(null as struct<v: double>) as __surface", "cast(null as struct<v: string>) as __city",
+                                      "id = 4 as __deleted", f"{at} as last_changed_at")
+    merged = apply_changes(base, state.hint("merge"))
+    assert {r["dwelling_id"]: r["price"] for r in merged.collect()} == {i: 7 if i < 4 else 100 * i for i in range(20) if i != 4}
+    plan = merged._jdf.queryExecution().executedPlan().initialPlan().toString()
+    assert plan.count("Exchange") == 1

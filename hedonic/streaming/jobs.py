@@ -10,6 +10,7 @@ lost and nothing is applied twice.  All paths must be on shared storage.
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -28,6 +29,8 @@ from ..sources import listing_files as lf
 #: Stands for a batch after all others.
 AFTER_LAST = 1 << 30
 LATE_AFTER_MICROS = 7 * 24 * 3600 * 1_000_000
+#: Whole rows that a task sorts at once.
+ROWS_PER_TASK = 100_000
 
 
 def _versions(spark: SparkSession, root: str) -> list[int]:
@@ -207,14 +210,17 @@ def price_index_stream(source: DataFrame, towns: DataFrame, out: str, checkpoint
         # JSON cuts times down to milliseconds, which would make rows equal that aren't.
         cells = [F.unix_micros(c).alias(c) if t == "timestamp" else F.col(c) for c, t in df.dtypes]
         digest = F.sha2(F.to_json(F.struct(*cells)), 256)
-        rows = df.withColumn("__digest", digest).dropDuplicates(["__digest"])
         seen = read_version(spark, f"{out}/seen", epoch, None)
+        n_rows = df.count() + (seen.count() if seen is not None else 0)
+        n_tasks = max(shuffle_partitions(spark), math.ceil(n_rows / ROWS_PER_TASK))
+        # Dealt out first: where the rows are read, dropping repeats would sort whole files in memory.
+        rows = df.withColumn("__digest", digest).repartition(n_tasks, "__digest").dropDuplicates(["__digest"])
         if seen is not None:
             rows = rows.join(seen, "__digest", "left_anti")
         marks = read_version(spark, f"{out}/watermark", epoch, None)
         carried = marks.first()["max_listed"] if marks is not None else None
         before = F.greatest("__before", F.lit(carried).cast("long"))
-        rows = rows.join(listed_before(rows), "ingested_at", "left").withColumn("__before", before).cache()
+        rows = rows.repartition(n_tasks, "ingested_at").join(listed_before(rows), "ingested_at", "left").withColumn("__before", before).cache()
         late = F.col("__before").isNotNull() & (F.unix_micros("listed_at") < F.col("__before") - LATE_AFTER_MICROS)
         epoch_output(rows.where(late).drop("__before", "__digest"), f"{out}/late", epoch)
         kept = rows.where(~late & F.col("price").isNotNull() & (F.col("price") > 0))

@@ -74,3 +74,13 @@ def test_merging_changes_does_not_shuffle_a_bucketed_table(spark, tmp_path):
     assert {r["dwelling_id"]: r["price"] for r in merged.collect()} == {i: 7 if i < 4 else 100 * i for i in range(20) if i != 4}
     plan = merged._jdf.queryExecution().executedPlan().initialPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_price_index_sorts_few_rows_in_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "ROWS_PER_TASK", 10, raising=False)
+    towns = spark.createDataFrame([(1, "Aix", "south", [], 1)], "town_id long, name string, region string, aliases array<string>, population long")
+    rows = [(i, DAY, DAY + timedelta(minutes=i), "Aix", 100) for i in range(200)]
+    deliver(spark, [rows + rows[:50]], "dwelling_id long, listed_at timestamp, ingested_at timestamp, city string, price long", tmp_path,
+            lambda s: jobs.price_index_stream(s, towns, f"{tmp_path}/out", f"{tmp_path}/progress"))
+    assert [r.n for r in jobs.price_index(spark, f"{tmp_path}/out").collect()] == [200]
+    assert len(list(tmp_path.glob("out/seen/v=0/*.parquet"))) > 10  # one for each task that held rows
